@@ -306,3 +306,37 @@ def events_frame(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
         ]
     )
     return spark.createDataFrame(list(rows), schema)
+
+
+def production_periods(events: DataFrame) -> DataFrame:
+    """(name, version, from_seq, to_seq) of every period in production; to_seq NULL if open."""
+    ev = distinct_events(events)
+    w = Window.partitionBy("name", "version").orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
+    nxt = F.min(F.when(F.col("stage") != F.lit(STAGE_PRODUCTION), F.col("seq"))).over(w)
+    return ev.withColumn("to_seq", nxt).where(F.col("stage") == F.lit(STAGE_PRODUCTION)).select(
+        "name", "version", F.col("seq").alias("from_seq"), "to_seq"
+    )
+
+
+def promotion_alerts(events: DataFrame) -> DataFrame:
+    """One row per distinct 'Production' event with the version it replaced.
+
+    ``replaced`` is the highest other version that was in production just
+    before the event in seq order (NULL if none).  Events of a name are
+    matched with that name's production periods, so the work is per name.
+    """
+    ev = distinct_events(events)
+    prod = ev.where(F.col("stage") == F.lit(STAGE_PRODUCTION)).select("name", "seq", "version", "ts")
+    periods = production_periods(events).select(
+        "name", F.col("version").alias("p_version"), "from_seq", "to_seq"
+    )
+    cond = (
+        (prod["name"] == periods["name"])
+        & (periods["p_version"] != prod["version"])
+        & (periods["from_seq"] < prod["seq"])
+        & (periods["to_seq"].isNull() | (periods["to_seq"] > prod["seq"]))
+    )
+    joined = prod.join(periods, cond, "left")
+    return joined.groupBy(prod["name"], prod["seq"], prod["version"], prod["ts"]).agg(
+        F.max("p_version").cast("int").alias("replaced")
+    ).select("name", "seq", "version", "ts", "replaced")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regcycle.operators import registry, runs
+from regcycle.session import fresh_path
+from regcycle.sources.registry_store import RegistryStore
 from regcycle.sources.tables import load
 
 
@@ -64,3 +66,33 @@ def run_metric_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_run_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best finished run by holdout R² in each experiment."""
     return runs.best_run_per_experiment(_runs(spark, data_dir))
+
+
+def new_store(spark: SparkSession, data_dir: str) -> RegistryStore:
+    """A fresh registry store seeded with the given runs and events."""
+    return RegistryStore.create(fresh_path(spark, "registry"), _runs(spark, data_dir), _events(spark, data_dir))
+
+
+def register_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register every finished run that has a stored model but no version yet.
+
+    Runs take the next versions of their model names in start order; the
+    events are appended to a copy of the event log in one write and returned
+    as read back.
+    """
+    store = new_store(spark, data_dir)
+    events, run_table = store.events(spark), store.runs(spark)
+    added = store.append_new_events(registry.register_versions(events, registry.pending_runs(events, run_table)))
+    return added.select("name", "seq", "version", "stage", "run_id")
+
+
+def transition_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide every pending candidate on logged R² and record the stage changes.
+
+    The events of all decisions are appended in one write and returned as read back.
+    """
+    store = new_store(spark, data_dir)
+    events, run_table = store.events(spark), store.runs(spark)
+    decisions = registry.decisions_from_logged_r2(events, run_table)
+    added = store.append_new_events(registry.transition_events(events, decisions))
+    return added.select("name", "seq", "version", "stage")

@@ -61,3 +61,17 @@ def late_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks delivered again with different values."""
     return deliveries.corrected_blocks(_source(spark, data_dir))
+
+
+def merge_source_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery files upserted into a current-state table in two restartable runs.
+
+    The first run merges the later half of the files; the second is offered
+    every file and merges only those not yet merged.
+    """
+    source = _source(spark, data_dir)
+    files = [r["source_file"] for r in source.select("source_file").distinct().collect()]
+    files.sort()
+    state = fresh_path(spark, "current_state")
+    deliveries.merge_deliveries(source, files[len(files) // 2 :], state)
+    return deliveries.merge_deliveries(source, files, state)

@@ -163,3 +163,39 @@ def late_delivery_files(df: DataFrame) -> DataFrame:
         F.col("n_overtaking").cast("long").alias("n_overtaking"),
         lag.cast("long").alias("max_lag"),
     )
+
+
+def merge_deliveries(source: DataFrame, files: list[str], state_dir: str, key: str = SOURCE_KEY) -> DataFrame:
+    """Upsert the rows of the offered delivery files into a current-state table.
+
+    A file already recorded as merged is skipped, so offering files again --
+    after a stop, or by a rerun -- changes nothing.  A row replaces the stored
+    row of its block only if it is later in the delivery order; since that
+    order is total, the result does not depend on the order files are merged
+    in.  Each merge writes a new version of the table and then records its
+    files; a stop between the two leaves the version unrecorded, and the next
+    run rewrites it.  Returns the current table.
+    """
+    spark = source.sparkSession
+    log_path = f"{state_dir}/merged_files"
+    log_schema = "source_file string, version long"
+    try:
+        log = spark.read.schema(log_schema).parquet(log_path).collect()
+    except Exception as err:  # no file has been merged yet
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        log = []
+    done = {r["source_file"] for r in log}
+    version = max((r["version"] for r in log), default=0)
+    current = spark.read.schema(source.schema).parquet(f"{state_dir}/current/v={version}") if version else None
+    pending = sorted({f for f in files if f not in done})
+    if not pending:
+        return current if current is not None else source.limit(0)
+    offered = spark.createDataFrame([(f,) for f in pending], "source_file string")
+    # The offered list is a driver-side list of file names, bounded by the run.
+    new_rows = source.join(F.broadcast(offered), "source_file", "left_semi")
+    combined = new_rows if current is None else current.unionByName(new_rows)
+    nxt = version + 1
+    latest_delivery_per_block(combined, key).write.mode("overwrite").parquet(f"{state_dir}/current/v={nxt}")
+    spark.createDataFrame([(f, nxt) for f in pending], log_schema).write.mode("append").parquet(log_path)
+    return spark.read.schema(source.schema).parquet(f"{state_dir}/current/v={nxt}")
