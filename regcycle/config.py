@@ -65,6 +65,8 @@ class ForestParams:
     # Rows are repartitioned by key into this many partitions and sorted
     # before fitting, so the same seed gives the same forest.
     fit_partitions: int = 8
+    # Trees are grown as this many sub-forests fitted concurrently.
+    parallel_fits: int = 4
 
     def as_logged(self) -> dict:
         """The settings as recorded in the runs table."""

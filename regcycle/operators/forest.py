@@ -7,8 +7,10 @@ without custom code:
    key, batch id or label are ignored; a NULL feature fails);
 2. ``MinMaxScaler`` holds the exact min and max of every feature over the fit
    rows;
-3. ``RandomForestRegressor`` fits bagged variance-impurity trees; a
-   prediction is the mean of the trees' predictions.
+3. ``RandomForestRegressor`` stages fit bagged variance-impurity trees, as
+   a few sub-forests grown concurrently;
+4. ``SQLTransformer`` averages them, weighted by tree count, so a
+   prediction is the mean of all the trees' predictions.
 
 Spark's scaler maps a feature that was constant on the fit rows to 0.5
 rather than ``x - min``.  For a forest that makes no difference: a feature
@@ -22,9 +24,12 @@ partitions and sorted before the fit, and the forest has a fixed seed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import MinMaxScaler, VectorAssembler
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import MinMaxScaler, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +40,7 @@ from regcycle.functions.metrics import error_aggs, finish_errors, is_valid
 RAW_VEC = "__raw_features"
 SCALED_VEC = "__scaled_features"
 RAW_PRED = "__prediction"
-WORKING = (RAW_VEC, SCALED_VEC, RAW_PRED)
+GROUP_PRED = "__forest_prediction_"
 
 
 def forest_estimator(params: ForestParams, features_col: str, label: str = LABEL) -> RandomForestRegressor:
@@ -73,21 +78,48 @@ def require_labels(df: DataFrame, label: str = LABEL) -> None:
         raise ValueError(f"{row['bad']} fit rows have a NULL or NaN label")
 
 
+def tree_groups(num_trees: int, groups: int) -> list[int]:
+    """Split ``num_trees`` into at most ``groups`` near-equal positive counts."""
+    k = max(1, min(groups, num_trees))
+    return [num_trees // k + (1 if i < num_trees % k else 0) for i in range(k)]
+
+
 def fit_scaled_forest(df: DataFrame, params: ForestParams = ForestParams(), features: Sequence[str] = FEATURES, label: str = LABEL) -> PipelineModel:
-    """Fit scaler and forest as one unit on the fit rows."""
+    """Fit scaler and forest as one unit on the fit rows.
+
+    The trees are grown as ``params.parallel_fits`` sub-forests with seeds
+    ``seed, seed + 1, ...``, fitted concurrently on the same prepared rows
+    (Spark runs jobs from several threads at once; a forest fit is bound by
+    per-node work on the driver, so this shortens it).  A final
+    ``SQLTransformer`` takes the tree-count-weighted mean of the sub-forest
+    predictions, which is the mean over all trees.
+    """
     require_labels(df, label)
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol=RAW_VEC, handleInvalid="error"),
-        MinMaxScaler(inputCol=RAW_VEC, outputCol=SCALED_VEC),
-        forest_estimator(params, SCALED_VEC, label),
-    ]
-    data = _fit_input(df.select(*([KEY] if KEY in df.columns else []), *features, label), params)
-    return Pipeline(stages=stages).fit(data)
+    keep = [KEY] if KEY in df.columns else []
+    assembler = VectorAssembler(inputCols=list(features), outputCol=RAW_VEC, handleInvalid="error")
+    assembled = assembler.transform(df.select(*keep, *features, label))
+    scaler = MinMaxScaler(inputCol=RAW_VEC, outputCol=SCALED_VEC).fit(assembled)
+    prepared = _fit_input(scaler.transform(assembled).select(*keep, SCALED_VEC, label), params).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = tree_groups(params.num_trees, params.parallel_fits)
 
+    def fit_group(i: int) -> RandomForestRegressionModel:
+        group = replace(params, num_trees=counts[i], seed=params.seed + i)
+        return forest_estimator(group, SCALED_VEC, label).setPredictionCol(f"{GROUP_PRED}{i}").fit(prepared)
 
-def forest_of(model: PipelineModel) -> RandomForestRegressionModel:
-    """The forest stage of a fitted unit."""
-    return model.stages[-1]
+    try:
+        with ThreadPoolExecutor(max_workers=len(counts)) as pool:
+            forests = list(pool.map(fit_group, range(len(counts))))
+    finally:
+        prepared.unpersist()
+    total = float(sum(counts))
+    mean = " + ".join(f"`{GROUP_PRED}{i}` * {c / total!r}D" for i, c in enumerate(counts))
+    average = SQLTransformer(statement=f"SELECT *, ({mean}) AS `{RAW_PRED}` FROM __THIS__")
+    return PipelineModel(stages=[assembler, scaler, *forests, average])
+
+
+def forests_of(model: PipelineModel) -> list[RandomForestRegressionModel]:
+    """The sub-forests of a fitted unit."""
+    return [s for s in model.stages if isinstance(s, RandomForestRegressionModel)]
 
 
 def stored_ranges(model: PipelineModel) -> list[tuple[str, float, float]]:
@@ -98,9 +130,13 @@ def stored_ranges(model: PipelineModel) -> list[tuple[str, float, float]]:
 
 
 def forest_stats(model: PipelineModel) -> tuple[int, int, int]:
-    """(number of trees, depth of the deepest tree, total nodes)."""
-    forest = forest_of(model)
-    return forest.getNumTrees, max(t.depth for t in forest.trees), forest.totalNumNodes
+    """(number of trees, depth of the deepest tree, total nodes) over all sub-forests."""
+    forests = forests_of(model)
+    return (
+        sum(f.getNumTrees for f in forests),
+        max(t.depth for f in forests for t in f.trees),
+        sum(f.totalNumNodes for f in forests),
+    )
 
 
 def predict(model: PipelineModel, df: DataFrame, pred_col: str = PRED) -> DataFrame:
@@ -110,7 +146,8 @@ def predict(model: PipelineModel, df: DataFrame, pred_col: str = PRED) -> DataFr
     the result again.
     """
     out = model.transform(df).withColumnRenamed(RAW_PRED, pred_col)
-    return out.drop(*[c for c in WORKING if c != RAW_PRED])
+    groups = [c for c in out.columns if c.startswith(GROUP_PRED)]
+    return out.drop(RAW_VEC, SCALED_VEC, *groups)
 
 
 def evaluation(scored: DataFrame, label: str = LABEL, pred: str = PRED) -> DataFrame:

@@ -60,14 +60,14 @@ def test_same_seed_same_forest(batch1, small_model):
 
 def test_mean_over_trees(batch1, small_model):
     tree_sum = None
-    forest_model = forest.forest_of(small_model)
+    trees = [t for f in forest.forests_of(small_model) for t in f.trees]
     feats = small_model.stages[1].transform(small_model.stages[0].transform(batch1))
-    for i, tree in enumerate(forest_model.trees):
+    for i, tree in enumerate(trees):
         t = tree.copy()
         t.setFeaturesCol("__scaled_features").setPredictionCol(f"t{i}")
         feats = t.transform(feats)
         tree_sum = F.col(f"t{i}") if tree_sum is None else tree_sum + F.col(f"t{i}")
-    got = feats.select("row_id", (tree_sum / len(forest_model.trees)).alias("m"))
+    got = feats.select("row_id", (tree_sum / len(trees)).alias("m"))
     ref = forest.predict(small_model, batch1).select("row_id", "pred")
     diffs = got.join(ref, "row_id").select(F.max(F.abs(F.col("m") - F.col("pred")))).first()[0]
     assert diffs < 1e-9
