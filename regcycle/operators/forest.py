@@ -59,6 +59,10 @@ def forest_estimator(params: ForestParams, features_col: str, label: str = LABEL
         maxBins=params.max_bins,
         impurity="variance",
         seed=params.seed,
+        # Deep trees: keep each row's node id with the data instead of
+        # shipping the growing trees to every task on each level.
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
 
 

@@ -276,3 +276,27 @@ def log_run_job(
         F.col("metrics.loss").alias("loss"),
         "status",
     )
+
+
+def monitor_job(
+    spark: SparkSession,
+    env: str,
+    predictions: DataFrame,
+    labels: DataFrame,
+    out_path: str,
+    series: str | None = None,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Record the R² of stored predictions as the env prescribes.
+
+    prod: the prediction log rows of batch ``series``, repeats removed, against
+    that batch's labels.  staging: every staging prediction against the
+    validation table.  Either way a prediction without a label fails the job
+    before anything is written.
+    """
+    cfg = env_config(env)
+    if cfg.name == "prod":
+        if series is None:
+            raise ValueError("prod monitoring needs a batch id")
+        return monitor_prod(predictions, labels, series, out_path, now)
+    return monitor_staging(predictions, labels, out_path, now)

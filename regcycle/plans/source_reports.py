@@ -8,21 +8,33 @@ from pyspark.sql import functions as F
 from regcycle.schemas import HOUSING_SOURCE
 from regcycle.session import fresh_path
 from regcycle.sources import deliveries
-from regcycle.sources.tables import load, read_table, table_path
+from regcycle.sources.tables import load, table_path
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "housing_source")
 
 
-def ingest_labelled(spark: SparkSession, source_path: str, accepted_path: str, quarantine_path: str) -> DataFrame:
+def ingest_labelled(
+    spark: SparkSession,
+    source_path: str,
+    accepted_path: str,
+    quarantine_path: str,
+    file_format: str = "parquet",
+    options: dict | None = None,
+) -> DataFrame:
     """Read delivered files with the declared schema and split them by validity.
 
-    Usable rows go to the accepted table, the others with their reason to
-    the quarantine table; both carry ``valid`` and ``reason``.  Returns every
-    row, read back from the two tables, so each input row appears once.
+    Any Spark file format works (Parquet, CSV with a header, JSON, ...); the
+    schema is always declared, never inferred.  Usable rows go to the accepted
+    table, the others with their reason to the quarantine table; both carry
+    ``valid`` and ``reason``.  Returns every row, read back from the two
+    tables, so each input row appears once.
     """
-    rows = deliveries.validate(read_table(spark, source_path, HOUSING_SOURCE))
+    reader = spark.read.format(file_format).schema(HOUSING_SOURCE)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    rows = deliveries.validate(reader.load(source_path))
     rows.where(F.col("valid")).write.mode("overwrite").parquet(accepted_path)
     rows.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(accepted_path).unionByName(spark.read.parquet(quarantine_path))

@@ -153,3 +153,23 @@ def test_monitoring_small_case(spark, tmp_path):
     assert math.isclose(out.r2, 0.5)
     with pytest.raises(ValueError):
         lifecycle.monitor_prod(log, labels, "2", str(tmp_path / "m2"))
+
+
+def test_ingest_reads_csv_with_declared_schema(spark, tmp_path):
+    from regcycle.plans.source_reports import ingest_labelled
+
+    # Made-up delivery rows for the test, one per check.
+    lines = [
+        "block_id,source_file,delivered_at,med_inc,house_age,ave_rooms,ave_bedrms,population,ave_occup,latitude,longitude,med_house_val",
+        "1,f.csv,2026-01-01T00:00:00Z,1,2,3,1,10,2,34.1,-118.2,2.5",
+        ",f.csv,2026-01-01T00:00:00Z,1,2,3,1,10,2,34.1,-118.2,2.5",
+        "3,f.csv,2026-01-01T00:00:00Z,NaN,2,3,1,10,2,34.1,-118.2,2.5",
+        "4,f.csv,2026-01-01T00:00:00Z,1,2,3,1,10,2,34.1,-118.2,",
+        "5,f.csv,2026-01-01T00:00:00Z,1,2,3,1,10,2,0.0,0.0,2.5",
+    ]
+    src = tmp_path / "in.csv"
+    src.write_text("\n".join(lines) + "\n")
+    out = ingest_labelled(spark, str(src), str(tmp_path / "ok"), str(tmp_path / "bad"), "csv", {"header": "true"})
+    got = sorted((r.block_id or 0, r.valid, r.reason) for r in out.collect())
+    assert got == [(0, False, "null_key"), (1, True, None), (3, False, "missing_feature"), (4, False, "missing_label"), (5, False, "bad_location")]
+    assert spark.read.parquet(str(tmp_path / "ok")).count() == 1
