@@ -86,3 +86,26 @@ def test_assign_row_ids_follow_delivery_order(spark, sf001):
     ordered = sorted(out, key=lambda r: r.pos)
     keys = [(r.delivered_at, r.source_file, r.block_id) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_feature_drift_psi_against_brute_force(spark):
+    from regcycle.operators.reports import feature_drift_psi
+
+    rows = [(i, float(i % 50), "1") for i in range(500)]
+    rows += [(1000 + i, float(i % 50) + (20.0 if i % 3 == 0 else 0.0), "2") for i in range(300)]
+    rows += [(5000, None, "2"), (5001, float("nan"), "2")]
+    df = spark.createDataFrame(rows, "row_id long, x double, series string")
+    got = {(r.series): r for r in feature_drift_psi(df, "1", ("x",), bins=5).collect()}
+    edges = df.where("series = '1'").agg(F.percentile_approx("x", [0.2, 0.4, 0.6, 0.8], 10000)).first()[0]
+
+    def shares(vals):
+        counts = [0] * 5
+        for v in vals:
+            counts[sum(1 for e in edges if e < v)] += 1
+        return [c / len(vals) for c in counts]
+
+    ref = shares([r[1] for r in rows if r[2] == "1"])
+    cur = shares([r[1] for r in rows if r[2] == "2" and r[1] is not None and r[1] == r[1]])
+    want = sum((max(p, 1e-4) - max(q, 1e-4)) * math.log(max(p, 1e-4) / max(q, 1e-4)) for p, q in zip(cur, ref))
+    assert math.isclose(got["2"].psi, want, rel_tol=1e-9)
+    assert got["1"].psi == 0.0 and got["2"].n == 300 and got["2"].n_missing == 2
