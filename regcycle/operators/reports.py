@@ -320,26 +320,26 @@ def version_comparison_by_batch(log: DataFrame, batches: DataFrame) -> DataFrame
 
 def feature_drift_psi(
     batches: DataFrame,
-    reference: str = "1",
+    baseline: str = "1",
     features: Sequence[str] = FEATURES,
     bins: int = 10,
     accuracy: int = 10000,
     floor: float = 1e-4,
 ) -> DataFrame:
-    """Population stability index of every feature of every batch against one batch.
+    """Population stability index of every feature of every batch against a baseline batch.
 
     Bin edges are the approximate deciles (``bins`` quantiles) of each feature
-    over the reference batch, learned in one aggregation.  Every row of every
+    over the baseline batch, learned in one aggregation.  Every row of every
     batch is binned by counting the edges below its value; bin shares per
     (batch, feature) come from one aggregation over the exploded
     (feature, bin) pairs, merged map-side.  PSI = sum over bins of
-    (p - q) * ln(p / q), with p the batch's share, q the reference share, both
+    (p - q) * ln(p / q), with p the batch's share, q the baseline share, both
     floored at ``floor`` so empty bins stay finite.  NULL and NaN values are
     left out and counted in ``n_missing``.
     """
     probs = [i / bins for i in range(1, bins)]
-    ref = batches.where(F.col(BATCH) == F.lit(reference))
-    edge_row = ref.agg(
+    base = batches.where(F.col(BATCH) == F.lit(baseline))
+    edge_row = base.agg(
         *[F.percentile_approx(F.when(is_valid(F.col(f)), F.col(f)), probs, accuracy).alias(f) for f in features]
     )
     # One row of bins - 1 edges per feature reaches the driver.
@@ -355,9 +355,9 @@ def feature_drift_psi(
     w = Window.partitionBy(BATCH, "feature")
     valid = counts.where(F.col("bin").isNotNull())
     shares = valid.withColumn("p", F.col("k") / F.sum("k").over(w))
-    ref_shares = shares.where(F.col(BATCH) == F.lit(reference)).select("feature", "bin", F.col("p").alias("q"))
-    grid = shares.select(BATCH, "feature").distinct().join(F.broadcast(ref_shares.select("feature", "bin")), "feature")
-    full = grid.join(shares.select(BATCH, "feature", "bin", "p"), [BATCH, "feature", "bin"], "left").join(ref_shares, ["feature", "bin"], "left")
+    base_shares = shares.where(F.col(BATCH) == F.lit(baseline)).select("feature", "bin", F.col("p").alias("q"))
+    grid = shares.select(BATCH, "feature").distinct().join(F.broadcast(base_shares.select("feature", "bin")), "feature")
+    full = grid.join(shares.select(BATCH, "feature", "bin", "p"), [BATCH, "feature", "bin"], "left").join(base_shares, ["feature", "bin"], "left")
     p = F.greatest(F.coalesce(F.col("p"), F.lit(0.0)), F.lit(floor))
     q = F.greatest(F.coalesce(F.col("q"), F.lit(0.0)), F.lit(floor))
     psi = full.groupBy(BATCH, "feature").agg(F.sum((p - q) * F.log(p / q)).alias("psi"))

@@ -119,6 +119,6 @@ def feature_profile_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.feature_profile_by_batch(_batches(spark, data_dir))
 
 
-def feature_drift_psi(spark: SparkSession, data_dir: str, reference: str = "1") -> DataFrame:
+def feature_drift_psi(spark: SparkSession, data_dir: str, baseline: str = "1") -> DataFrame:
     """Population stability index of every feature of every batch against batch '1'."""
-    return reports.feature_drift_psi(_batches(spark, data_dir), reference)
+    return reports.feature_drift_psi(_batches(spark, data_dir), baseline)
