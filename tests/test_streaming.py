@@ -82,3 +82,30 @@ def test_promotion_alerts_place_late_events_by_seq(spark, tmp_path):
     got = stream_registry.alerts_stream(spark, src, str(tmp_path / "state"), max_files=1)
     assert sorted((r.seq, r.replaced) for r in got.collect()) == [(2, None), (4, 1), (6, 2)]
     assert _rows(got) == _rows(registry.promotion_alerts(events))
+
+
+def test_stream_scoring_writes_each_row_once_across_restarts(spark, sf0001, tmp_path):
+    from regcycle.config import ForestParams
+    from regcycle.operators import forest
+    from regcycle.plans import batches, lifecycle
+    from regcycle.plans.registry_reports import new_store
+    from regcycle.streaming.scoring import run_stream_scoring
+
+    store = new_store(spark, sf0001)
+    name = "stream trial"
+    training, validation = batches.split_batch(load(spark, sf0001, "housing_batches"), "1")
+    lifecycle.train_job(spark, training, store, name=name, params=ForestParams(num_trees=10, max_depth=4))
+    lifecycle.promote_job(spark, store, validation, name=name)
+    rows = load(spark, sf0001, "housing_batches")
+    src = str(tmp_path / "incoming")
+    rows.where("series <= '2'").coalesce(1).write.parquet(src)
+    work = str(tmp_path / "work")
+    run_stream_scoring(spark, store, src, work, name=name, max_files=1)
+    rows.where("series > '2'").coalesce(2).write.mode("append").parquet(src)
+    out = run_stream_scoring(spark, store, src, work, name=name, max_files=1)
+    assert out.count() == rows.count()
+    assert out.select("row_id").distinct().count() == rows.count()
+    assert {r.series for r in out.select("series").distinct().collect()} == {r.series for r in rows.select("series").distinct().collect()}
+    version, model = lifecycle.production_model(spark, store, name)
+    direct = {r.row_id: r.pred for r in forest.predict(model, rows).collect()}
+    assert all(abs(direct[r.row_id] - r.pred) < 1e-12 and r.model_version == version for r in out.collect())
