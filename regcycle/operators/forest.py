@@ -143,35 +143,53 @@ def forest_stats(model: PipelineModel) -> tuple[int, int, int]:
     )
 
 
+def spread_for_scoring(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Rows spread over at least as many partitions as the cluster has cores.
+
+    Scoring a forest is CPU-bound (every row walks every tree), so input that
+    arrives in fewer partitions than cores -- a small table in one file --
+    is hash-partitioned by key first.  Input that is already split finely
+    enough, and streams, are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key in df.columns else df.repartition(cores)
+
+
 def predict(model: PipelineModel, df: DataFrame, pred_col: str = PRED) -> DataFrame:
     """All input columns plus ``pred_col``, the mean of the trees' predictions.
 
     The model's working columns are dropped, so a second model can score
     the result again.
     """
-    out = model.transform(df).withColumnRenamed(RAW_PRED, pred_col)
+    out = model.transform(spread_for_scoring(df)).withColumnRenamed(RAW_PRED, pred_col)
     groups = [c for c in out.columns if c.startswith(GROUP_PRED)]
     return out.drop(RAW_VEC, SCALED_VEC, *groups)
 
 
-def evaluation(scored: DataFrame, label: str = LABEL, pred: str = PRED) -> DataFrame:
-    """One row: n, mae, mse, r2, loss of scored rows.
+def evaluation(scored: DataFrame, label: str = LABEL, pred: str = PRED, by: Sequence[str] = ()) -> DataFrame:
+    """n, mae, mse, r2, loss of scored rows, one row (or one per group of ``by``).
 
-    Empty input or a NULL or NaN label makes the row fail when computed, so
-    a metric is never silently taken over fewer rows.
+    Empty input or a NULL or NaN label makes the result fail when computed,
+    so a metric is never silently taken over fewer rows.
     """
     y = F.col(label)
-    agg = scored.agg(
+    aggs = [
         *error_aggs(label, pred, F.lit(True)),
         F.count(F.when(~is_valid(y), F.lit(1))).alias("__bad"),
         F.count(F.lit(1)).alias("__rows"),
-    )
+    ]
+    agg = scored.groupBy(*by).agg(*aggs) if by else scored.agg(*aggs)
     done = finish_errors()
     guard = (
         F.when(F.col("__rows") == 0, F.raise_error(F.lit("no rows to evaluate")))
         .when(F.col("__bad") > 0, F.raise_error(F.lit("a label to evaluate against is NULL or NaN")))
     )
     return agg.select(
+        *by,
         F.coalesce(guard.cast("long"), done["n"]).alias("n"),
         done["mae"].alias("mae"),
         done["mse"].alias("mse"),

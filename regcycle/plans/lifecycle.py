@@ -76,13 +76,15 @@ def train_job(
     'None'.  Returns the result row, the model and the logged metrics.
     """
     forest.require_labels(training)
-    fit_rows, holdout = sampling.holdout_split(training.select(KEY, *FEATURES, LABEL), KEY, test_size, params.seed)
+    flagged = sampling.holdout_flags(training.select(KEY, *FEATURES, LABEL), KEY, test_size, params.seed)
+    fit_rows = flagged.where(~F.col("holdout")).drop("holdout")
     model = forest.fit_scaled_forest(fit_rows, params)
     run_id = uuid.uuid4().hex
     path = store.model_path(run_id)
     model.write().overwrite().save(path)
-    hold = forest.evaluate(model, holdout).first()
-    fit = forest.evaluate(model, fit_rows).first()
+    # Holdout and fit-row errors from one scoring pass over all training rows.
+    by_part = {r["holdout"]: r for r in forest.evaluation(forest.predict(model, flagged), by=["holdout"]).collect()}
+    hold, fit = by_part[True], by_part[False]
     metrics = {
         "mae": hold["mae"],
         "mse": hold["mse"],
