@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,3 +134,34 @@ def holdout_split(df: DataFrame, key: str = KEY, test_size: float = 0.2, seed: i
     """(fit rows, holdout rows) with exactly ceil(test_size * n) held out."""
     flagged = holdout_flags(df, key, test_size, seed)
     return flagged.where(~F.col("holdout")).drop("holdout"), flagged.where(F.col("holdout")).drop("holdout")
+
+
+def running_count(df: DataFrame, group: Sequence[str], order: Sequence[Column], flag: Column, out_col: str = "running") -> DataFrame:
+    """Per row, how many rows of its group up to and including it satisfy ``flag``.
+
+    Rows are range-partitioned and sorted by (group, order) -- Spark's
+    distributed sort splits a large group over many partitions -- and
+    checkpointed so every later step sees the same placement.  Each row then
+    adds its count inside its (partition, group) slice to the counts of the
+    same group in earlier partitions, which come from one small row per
+    (partition, group).  No group is ever gathered into a single task.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    tagged = (
+        df.withColumn("__flag", flag.cast("long"))
+        .sort(*[F.col(g) for g in group], *order)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_MID, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    keys = [_PID, *group]
+    local = tagged.withColumn(
+        "__local",
+        F.sum("__flag").over(Window.partitionBy(*keys).orderBy(_MID).rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    slices = tagged.groupBy(*keys).agg(F.sum("__flag").alias("__slice"))
+    before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn(_OFF, F.coalesce(F.sum("__slice").over(before), F.lit(0))).drop("__slice")
+    out = local.join(offsets, keys).withColumn(out_col, (F.col("__local") + F.col(_OFF)).cast("long"))
+    return out.drop(_PID, _MID, _OFF, "__flag", "__local")

@@ -12,12 +12,12 @@ map-side partial aggregation, safe for a block delivered very many times.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regcycle.config import FEATURES, LABEL
 from regcycle.functions.metrics import is_valid
-from regcycle.operators.sampling import global_positions
+from regcycle.operators.sampling import global_positions, running_count
 
 SOURCE_KEY = "block_id"
 ORDER_HEAD = ("delivered_at", "source_file")
@@ -120,7 +120,8 @@ def late_delivery_files(df: DataFrame) -> DataFrame:
     ranks; the ranks above r split into at most log2(F) aligned rank blocks
     (one per zero bit of r, the sibling block at that level).  Each (file,
     block) question is answered by a running count over that block ordered
-    by landing time, in a window per (level, block).  The largest lag is the
+    by landing time, computed with a distributed running count so that even
+    the largest block is spread over many tasks.  The largest lag is the
     landing time minus the earliest landing among all files of a higher
     number: the minimum of the same blocks' minima.
     """
@@ -145,8 +146,9 @@ def late_delivery_files(df: DataFrame) -> DataFrame:
     )
     # At equal landing times questions sort first, so the running count of
     # data rows before a question counts strictly earlier landings only.
-    w = Window.partitionBy("lvl", "blk").orderBy("delivered_at", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    running = data.unionByName(quest).withColumn("__earlier", F.sum("kind").over(w))
+    running = running_count(
+        data.unionByName(quest), ["lvl", "blk"], [F.col("delivered_at"), F.col("kind")], F.col("kind") == 1, "__earlier"
+    )
     block_min = data.groupBy("lvl", "blk").agg(F.min("delivered_at").alias("__bmin"))
     answers = (
         running.where(F.col("kind") == 0)
