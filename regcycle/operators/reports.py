@@ -263,18 +263,22 @@ def version_comparison_by_batch(log: DataFrame, batches: DataFrame) -> DataFrame
     aggregate whatever the number of keys.
     """
     scored = log.where(F.col(VERSION).isNotNull())
-    # The mean of a version's distinct predictions for a key: repeats go first.
-    per_version = (
-        scored.select(BATCH, KEY, VERSION, PRED)
-        .distinct()
-        .groupBy(BATCH, KEY, VERSION)
-        .agg(F.avg(PRED).alias("p"))
-    )
+    # One shuffle by key: the distinct (version, pred) pairs of each key,
+    # merged map-side, give both the per-version mean of distinct preds and
+    # the key's version set.
+    per_key = scored.groupBy(BATCH, KEY).agg(F.collect_set(F.struct(F.col(VERSION).alias("v"), F.col(PRED).alias("p"))).alias("vp"))
     labels = batches.select(KEY, BATCH, F.col(LABEL).alias("y")).where(is_valid(F.col(LABEL)))
-    per_version = per_version.join(labels, [KEY, BATCH], "inner")
-    w = Window.partitionBy(BATCH, KEY)
-    tagged = per_version.withColumn("vset", F.array_sort(F.collect_set(VERSION).over(w)))
-    tagged = tagged.where(F.size("vset") > 1)
+    per_key = per_key.join(labels, [KEY, BATCH], "inner")
+    per_key = per_key.withColumn("vset", F.array_sort(F.array_distinct(F.transform("vp", lambda x: x["v"])))).where(F.size("vset") > 1)
+
+    def mean_of(v):
+        preds = F.transform(F.filter("vp", lambda x: x["v"] == v), lambda x: x["p"])
+        return F.aggregate(preds, F.lit(0.0), lambda acc, x: acc + x) / F.size(preds)
+
+    tagged = per_key.select(
+        BATCH, KEY, "y", "vset",
+        F.explode(F.transform("vset", lambda v: F.struct(v.alias(VERSION), mean_of(v).alias("p")))).alias("e"),
+    ).select(BATCH, KEY, "y", "vset", F.col(f"e.{VERSION}").alias(VERSION), F.col("e.p").alias("p"))
     # Label statistics per (batch, version set): every key counts once.
     keys = tagged.where(F.col(VERSION) == F.element_at("vset", 1))
     label_stats = keys.groupBy(BATCH, "vset").agg(
