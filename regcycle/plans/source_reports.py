@@ -18,36 +18,41 @@ def _source(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_labelled(
     spark: SparkSession,
     source_path: str,
-    accepted_path: str,
-    quarantine_path: str,
+    out_root: str,
     file_format: str = "parquet",
     options: dict | None = None,
 ) -> DataFrame:
     """Read delivered files with the declared schema and split them by validity.
 
     Any Spark file format works (Parquet, CSV with a header, JSON, ...); the
-    schema is always declared, never inferred.  Usable rows go to the accepted
-    table, the others with their reason to the quarantine table; both carry
-    ``valid`` and ``reason``.  Returns every row, read back from the two
-    tables, so each input row appears once.
+    schema is always declared, never inferred.  One pass validates every row
+    and writes it under ``out_root`` partitioned by ``valid``: usable rows
+    form the accepted table (``valid=true``), the others, with their reason,
+    the quarantine table (``valid=false``); each folder reads alone.  Returns
+    every row, read back, so each input row appears exactly once.
     """
     reader = spark.read.format(file_format).schema(HOUSING_SOURCE)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     rows = deliveries.validate(reader.load(source_path))
-    rows.where(F.col("valid")).write.mode("overwrite").parquet(accepted_path)
-    rows.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(accepted_path).unionByName(spark.read.parquet(quarantine_path))
+    rows.write.mode("overwrite").partitionBy("valid").parquet(out_root)
+    back = spark.read.schema(rows.schema).parquet(out_root)
+    return back.select(*rows.columns)
+
+
+def accepted_path(out_root: str) -> str:
+    """The accepted table of an ingest run."""
+    return f"{out_root}/valid=true"
+
+
+def quarantine_path(out_root: str) -> str:
+    """The quarantine table of an ingest run."""
+    return f"{out_root}/valid=false"
 
 
 def ingest_labelled_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every delivered row into accepted and quarantine tables."""
-    return ingest_labelled(
-        spark,
-        table_path(data_dir, "housing_source"),
-        fresh_path(spark, "accepted"),
-        fresh_path(spark, "quarantine"),
-    )
+    return ingest_labelled(spark, table_path(data_dir, "housing_source"), fresh_path(spark, "ingested"))
 
 
 def latest_delivery_per_block(spark: SparkSession, data_dir: str) -> DataFrame:

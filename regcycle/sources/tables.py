@@ -55,10 +55,11 @@ def replace_table(df: DataFrame, path: str) -> None:
 def write_batches(df: DataFrame, path: str) -> None:
     """Store a batch table with one storage partition per batch id.
 
-    Rows are clustered by batch first so each task writes few files; the
-    overwrite replaces earlier contents.
+    Rows are clustered by batch with a rebalance, so each task writes few
+    files while adaptive execution splits a batch too large for one task
+    (and merges small ones); the overwrite replaces earlier contents.
     """
-    df.repartition(BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(path)
+    df.hint("rebalance", BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(path)
 
 
 def append_checked(df: DataFrame, path: str, schema: T.StructType) -> None:
@@ -84,6 +85,8 @@ def write_output(df: DataFrame, path: str, mode: str, schema: T.StructType, part
     if extra:
         raise ValueError(f"columns {extra} are not in the table at {path}")
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields if f.name in df.columns])
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

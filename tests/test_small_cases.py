@@ -156,7 +156,7 @@ def test_monitoring_small_case(spark, tmp_path):
 
 
 def test_ingest_reads_csv_with_declared_schema(spark, tmp_path):
-    from regcycle.plans.source_reports import ingest_labelled
+    from regcycle.plans.source_reports import accepted_path, ingest_labelled, quarantine_path
 
     # Made-up delivery rows for the test, one per check.
     lines = [
@@ -169,7 +169,9 @@ def test_ingest_reads_csv_with_declared_schema(spark, tmp_path):
     ]
     src = tmp_path / "in.csv"
     src.write_text("\n".join(lines) + "\n")
-    out = ingest_labelled(spark, str(src), str(tmp_path / "ok"), str(tmp_path / "bad"), "csv", {"header": "true"})
+    root = str(tmp_path / "ingested")
+    out = ingest_labelled(spark, str(src), root, "csv", {"header": "true"})
     got = sorted((r.block_id or 0, r.valid, r.reason) for r in out.collect())
     assert got == [(0, False, "null_key"), (1, True, None), (3, False, "missing_feature"), (4, False, "missing_label"), (5, False, "bad_location")]
-    assert spark.read.parquet(str(tmp_path / "ok")).count() == 1
+    assert spark.read.parquet(accepted_path(root)).count() == 1
+    assert spark.read.parquet(quarantine_path(root)).count() == 4
