@@ -370,3 +370,67 @@ def feature_drift_psi(
         F.sum(F.when(F.col("bin").isNull(), F.col("k")).otherwise(F.lit(0))).alias("n_missing"),
     )
     return sizes.join(psi, [BATCH, "feature"], "left").select(BATCH, "feature", "n", "n_missing", "psi")
+
+
+def daily_r2_history(log: DataFrame, batches: DataFrame) -> DataFrame:
+    """The R² daily prod monitoring would have recorded, per batch and scoring day.
+
+    For each batch and each UTC day with stored predictions, the kept
+    predictions (distinct row_id, pred, series) stored up to the end of that
+    day are measured against the labels, as monitoring does: NULL metrics
+    while any of them lacks a label.  Each kept prediction counts from the
+    day it was first stored.  Per-day sufficient statistics are summed with a
+    running window over days within a batch (one row per day, never per
+    prediction), and r2_change is the difference from the batch's previous
+    day.
+    """
+    day = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("scored_at")))
+    first = log.groupBy(KEY, PRED, BATCH).agg(F.min(day).alias("day"))
+    labels = batches.select(KEY, BATCH, F.col(LABEL).alias("y"))
+    paired = first.join(labels, [KEY, BATCH], "left").withColumn("lab", is_valid(F.col("y")))
+    yv = F.when(F.col("lab"), F.col("y"))
+    err = F.when(F.col("lab"), F.col("y") - F.col(PRED))
+    daily = paired.groupBy(BATCH, "day").agg(
+        F.count(F.lit(1)).alias("k"),
+        F.count(F.when(~F.col("lab"), F.lit(1))).alias("u"),
+        F.count(yv).alias("n"),
+        F.sum(yv).alias("sy"),
+        F.sum(yv * yv).alias("syy"),
+        F.sum(err * err).alias("see"),
+        F.sum(F.abs(err)).alias("sae"),
+        F.min(yv).alias("lo"),
+        F.max(yv).alias("hi"),
+    )
+    upto = Window.partitionBy(BATCH).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    run = daily.select(
+        BATCH,
+        "day",
+        F.sum("k").over(upto).alias("n_kept"),
+        F.sum("u").over(upto).alias("n_unlabelled"),
+        F.sum("n").over(upto).alias("n"),
+        F.sum("sy").over(upto).alias("sy"),
+        F.sum("syy").over(upto).alias("syy"),
+        F.sum("see").over(upto).alias("see"),
+        F.sum("sae").over(upto).alias("sae"),
+        F.min("lo").over(upto).alias("lo"),
+        F.max("hi").over(upto).alias("hi"),
+    )
+    n = F.col("n")
+    sstot = F.col("syy") - F.col("sy") * F.col("sy") / n
+    r2 = (
+        F.when((F.col("n_unlabelled") > 0) | (n < 2), F.lit(None).cast("double"))
+        .when(F.col("lo") == F.col("hi"), F.when(F.col("see") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .otherwise(F.lit(1.0) - F.try_divide(F.col("see"), sstot))
+    )
+    ok = (F.col("n_unlabelled") == 0) & (n > 0)
+    out = run.select(
+        BATCH,
+        "day",
+        "n_kept",
+        "n_unlabelled",
+        F.when(ok, F.col("sae") / n).alias("mae"),
+        F.when(ok, F.col("see") / n).alias("mse"),
+        r2.alias("r2"),
+    )
+    prev = F.lag("r2").over(Window.partitionBy(BATCH).orderBy("day"))
+    return out.withColumn("r2_change", F.col("r2") - prev)

@@ -122,3 +122,8 @@ def feature_profile_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift_psi(spark: SparkSession, data_dir: str, baseline: str = "1") -> DataFrame:
     """Population stability index of every feature of every batch against batch '1'."""
     return reports.feature_drift_psi(_batches(spark, data_dir), baseline)
+
+
+def daily_r2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and scoring day, the R² monitoring would have recorded then."""
+    return reports.daily_r2_history(_log(spark, data_dir), _batches(spark, data_dir))
