@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regcycle.schemas import HOUSING_SOURCE
 from regcycle.session import fresh_path
