@@ -175,3 +175,36 @@ def test_ingest_reads_csv_with_declared_schema(spark, tmp_path):
     assert got == [(0, False, "null_key"), (1, True, None), (3, False, "missing_feature"), (4, False, "missing_label"), (5, False, "bad_location")]
     assert spark.read.parquet(accepted_path(root)).count() == 1
     assert spark.read.parquet(quarantine_path(root)).count() == 4
+
+
+def test_append_rejects_extra_columns_and_writes_nothing(spark, tmp_path):
+    from regcycle.schemas import PREDICTIONS
+    from regcycle.sources.tables import write_output
+
+    path = str(tmp_path / "preds")
+    rows = spark.createDataFrame([(1, 0.5, "1")], "row_id long, pred double, series string")
+    write_output(rows, path, "append", PREDICTIONS)
+    with pytest.raises(ValueError):
+        write_output(rows.withColumn("extra", F.lit(1)), path, "append", PREDICTIONS)
+    assert spark.read.parquet(path).count() == 1
+    write_output(rows.select("series", "pred", "row_id"), path, "append", PREDICTIONS)
+    assert sorted(spark.read.parquet(path).columns) == ["pred", "row_id", "series"]
+    assert spark.read.parquet(path).where("row_id = 1 AND pred = 0.5 AND series = '1'").count() == 2
+
+
+def test_local_time_and_utc_day_ignore_session_time_zone(spark, sf0001):
+    from regcycle.plans import log_reports
+
+    def snapshot():
+        local = sorted((r.row_id, r.scored_local) for r in log_reports.local_scoring_time(spark, sf0001).limit(50).collect())
+        days = sorted((str(r.day), r.series, r.n_rows) for r in log_reports.daily_prediction_volume(spark, sf0001).collect())
+        return local, days
+
+    before = snapshot()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
