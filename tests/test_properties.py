@@ -109,3 +109,43 @@ def test_feature_drift_psi_against_brute_force(spark):
     want = sum((max(p, 1e-4) - max(q, 1e-4)) * math.log(max(p, 1e-4) / max(q, 1e-4)) for p, q in zip(cur, ref))
     assert math.isclose(got["2"].psi, want, rel_tol=1e-9)
     assert got["1"].psi == 0.0 and got["2"].n == 300 and got["2"].n_missing == 2
+
+
+def _numpy_metrics(y, p):
+    import numpy as np
+
+    y, p = np.asarray(y, float), np.asarray(p, float)
+    mae, mse = float(np.mean(np.abs(y - p))), float(np.mean((y - p) ** 2))
+    if len(y) < 2:
+        r2 = None
+    elif y.min() == y.max():
+        r2 = 1.0 if mse == 0 else 0.0
+    else:
+        r2 = 1 - float(np.sum((y - p) ** 2)) / float(np.sum((y - y.mean()) ** 2))
+    return mae, mse, r2
+
+
+def test_metrics_match_numpy_on_generated_rows(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from regcycle.operators import forest
+
+    values = st.floats(min_value=-5, max_value=5, allow_nan=False).map(lambda v: round(v, 3))
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.tuples(values, values), min_size=1, max_size=30), st.booleans())
+    def check(pairs, constant):
+        if constant:
+            pairs = [(1.5, p) for _, p in pairs]
+        df = spark.createDataFrame(pairs, "med_house_val double, pred double")
+        row = forest.evaluation(df).first()
+        mae, mse, r2 = _numpy_metrics([a for a, _ in pairs], [b for _, b in pairs])
+        assert math.isclose(row.mae, mae, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(row.mse, mse, rel_tol=1e-9, abs_tol=1e-12)
+        if r2 is None:
+            assert row.r2 is None
+        else:
+            assert math.isclose(row.r2, r2, rel_tol=1e-6, abs_tol=1e-9)
+
+    check()
