@@ -434,3 +434,29 @@ def daily_r2_history(log: DataFrame, batches: DataFrame) -> DataFrame:
     )
     prev = F.lag("r2").over(Window.partitionBy(BATCH).orderBy("day"))
     return out.withColumn("r2_change", F.col("r2") - prev)
+
+
+def label_readiness_by_batch(batches: DataFrame, log: DataFrame) -> DataFrame:
+    """Per batch: how many rows have their label, and whether monitoring can run.
+
+    A batch is monitorable when it has stored predictions and every scored
+    row has a label; until then prod monitoring of the batch would fail.
+    """
+    scored = log.select(KEY, BATCH).distinct().withColumn("__scored", F.lit(True))
+    rows = batches.select(KEY, BATCH, is_valid(F.col(LABEL)).alias("__lab")).join(scored, [KEY, BATCH], "left")
+    s = F.coalesce(F.col("__scored"), F.lit(False))
+    out = rows.groupBy(BATCH).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("__lab"), F.lit(1))).alias("n_labelled"),
+        F.count(F.when(s, F.lit(1))).alias("n_scored"),
+        F.count(F.when(s & ~F.col("__lab"), F.lit(1))).alias("n_scored_unlabelled"),
+    )
+    return out.select(
+        BATCH,
+        "n_rows",
+        "n_labelled",
+        (F.col("n_labelled") / F.col("n_rows")).alias("labelled_share"),
+        "n_scored",
+        "n_scored_unlabelled",
+        ((F.col("n_scored") > 0) & (F.col("n_scored_unlabelled") == 0)).alias("monitorable"),
+    )

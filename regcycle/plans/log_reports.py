@@ -127,3 +127,8 @@ def feature_drift_psi(spark: SparkSession, data_dir: str, baseline: str = "1") -
 def daily_r2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and scoring day, the R² monitoring would have recorded then."""
     return reports.daily_r2_history(_log(spark, data_dir), _batches(spark, data_dir))
+
+
+def label_readiness_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled share of every batch and whether its predictions can be monitored."""
+    return reports.label_readiness_by_batch(_batches(spark, data_dir), _log(spark, data_dir))

@@ -17,7 +17,7 @@ CHEAP = [
         "prediction_drift_by_batch", "local_scoring_time", "daily_prediction_volume", "prediction_coverage_by_batch",
         "rescored_keys", "repeated_log_rows_by_batch", "version_comparison_by_batch",
         "approx_prediction_quantiles_by_batch", "approx_distinct_scored_keys", "approx_feature_quantiles",
-        "feature_profile_by_batch", "feature_drift_psi", "daily_r2_history",
+        "feature_profile_by_batch", "feature_drift_psi", "daily_r2_history", "label_readiness_by_batch",
     )
 ] + [
     (registry_reports, n)
