@@ -130,9 +130,10 @@ def _meetings(classes: DataFrame, bands: Bands) -> DataFrame:
                     found += own
                     who.append((no, sum(map(len, own))))
                 numbers = np.repeat(np.array([x for x, _ in who], np.int64), [x for _, x in who])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(numbers)], ["key", "no"])
+                sizes = np.repeat(batch.column(1).to_numpy(), [x for _, x in who])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(numbers), pa.array(sizes)], ["key", "no", "n"])
 
-    return classes.select("no", "n", "sketch").mapInArrow(run, "key long, no long")
+    return classes.select("no", "n", "sketch").mapInArrow(run, "key long, no long, n long")
 
 
 def _close_sketches(pairs: DataFrame, classes: DataFrame, bands: Bands) -> DataFrame:
@@ -160,7 +161,7 @@ def _close_in_crowds(members: DataFrame, classes: DataFrame, bands: Bands, crowd
     parts = F.ceil(F.col("members") / crowd).cast("int")
     part = F.pmod(F.xxhash64("no"), F.col("parts")).cast("int")
     dealt = (
-        members.join(classes.select("no", "n", "sketch"), "no").withColumn("parts", parts).withColumn("part", part)
+        members.join(classes.select("no", "sketch"), "no").withColumn("parts", parts).withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "no", "group", "n", "sketch")
         .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
@@ -201,11 +202,11 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, b
     """Pairs of classes whose sets are similar, by the shingles of one document of each."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for batch in batches for part in by_size(batch, 2)):
-            words = words_of(batch.column(2))
+        for batch in (part for batch in batches for part in by_size(batch, 1)):
+            words = words_of(batch.column(1))
             own = [shingles(words.of(i), size).tobytes() for i in range(len(batch))]
-            right = [hashlib.blake2b(x, digest_size=16).digest() == y for x, y in zip(own, batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], ["no", "own"]).filter(pa.array(right, pa.bool_()))
+            prints = [hashlib.blake2b(x, digest_size=16).digest() for x in own]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.binary()), pa.array(own, pa.binary())], ["no", "print", "own"])
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,9 +220,11 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, b
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     needed = pairs.select(F.col("a").alias("no")).union(pairs.select(F.col("b").alias("no"))).distinct()
-    wanted = classes.select("no", "first", "print").join(needed, "no")
-    texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["first"])).select("no", "print", "text")
-    found = stored(texts.mapInArrow(sets, "no long, own binary").dropDuplicates(["no"]), "shingle-sets")
+    # Written first, so that Spark knows how few documents are wanted and need not move the texts of all.
+    wanted = stored(classes.select("no", "first").join(needed, "no"), "wanted")
+    texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["first"])).select("no", "text")
+    read = texts.mapInArrow(sets, "no long, print binary, own binary")
+    found = stored(read.join(classes.select("no", "print"), ["no", "print"]).dropDuplicates(["no"]), "shingle-sets")
     side = lambda x: found.select(F.col("no").alias(x), F.col("own").alias(f"own_{x}"))
     return stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "own_a", "own_b").mapInArrow(decide, "a long, b long"), "similar-pairs")
 
@@ -260,12 +263,13 @@ def near_duplicates(
     first = _similar(stored(_close_sketches(stars, classes, bands), "close-pairs"), classes, docs, shingle_words, bands)
     joined = components(first)
     # Then, where a meeting still has several groups, every pair of members from different ones.
-    grouped = met.join(joined, met["no"] == joined["node"], "left").select("key", "no", "members", F.coalesce("component", "no").alias("group"))
+    grouped = met.join(joined, met["no"] == joined["node"], "left").select("key", "no", "n", "members", F.coalesce("component", "no").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     members = stored(grouped.join(mixed, "key"), "mixed-meetings")
     few, many = members.where(F.col("members") <= CROWD), members.where(F.col("members") > CROWD)
-    other = few.select("key", F.col("no").alias("b"), F.col("group").alias("other"))
-    pairs = few.join(other, "key").where("group <> other and no < b").select(F.col("no").alias("a"), "b").distinct()
+    other = few.select("key", F.col("no").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
+    alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent  # else the sizes alone rule it out
+    pairs = few.join(other, "key").where("group <> other and no < b").where(alike).select(F.col("no").alias("a"), "b").distinct()
     close = _close_sketches(pairs, classes, bands).union(_close_in_crowds(many, classes, bands, 8 * CROWD)).distinct()
     second = _similar(stored(close, "close-pairs"), classes, docs, shingle_words, bands)
     groups = components(first.unionByName(second))
