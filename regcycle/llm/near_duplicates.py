@@ -28,6 +28,7 @@ from regcycle.llm.tables import free_name, stored
 from regcycle.llm.words import by_size, mix, shingles, words_of
 
 _MOST_KEYS = 48
+_FLIPS = np.uint64(2**32 - 1)
 #: Meetings of more members are compared in parts, not pair by pair.
 CROWD = 32
 
@@ -78,22 +79,34 @@ def _layout(percent: int, band: int) -> tuple[int, int, int]:
 
 
 def sketch(hashes: np.ndarray, blocks: int) -> np.ndarray:
-    """Blocks of 64 bits; each hash flips one bit."""
-    place = ((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)) * np.uint64(64) + (hashes & np.uint64(63))
-    return np.packbits((np.bincount(place.astype(np.int64), minlength=blocks * 64) & 1).astype(np.uint8)).view(np.uint64)
+    """Blocks of 64 bits for sorted ``hashes``.
+
+    Each hash flips one of the lower 32 bits of its block, by which sketches
+    are compared, and is added without carry to the upper 32, which keep blocks
+    of different shingles apart.
+    """
+    block = ((hashes >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+    flips = np.uint64(1) << (hashes & np.uint64(31)) | hashes >> np.uint64(5) << np.uint64(32)
+    so_far = np.append(np.uint64(0), np.bitwise_xor.accumulate(flips))[np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))]
+    return so_far[1:] ^ so_far[:-1]
+
+
+def bits(parts: np.ndarray) -> np.ndarray:
+    """How many of the flipped bits are set in each block."""
+    return np.bitwise_count(parts & _FLIPS)
 
 
 def keys(parts: np.ndarray, band: int, equal: int, k: int) -> np.ndarray:
     """What two similar sets share at least one of.
 
-    Blocks with hardly a bit set are alike in unrelated texts.  They are left
-    out where the sketch has fewer of them than blocks that must be equal: one
-    of the fuller blocks is then equal too.  The last eight bits are the band.
+    Blocks with hardly a bit set are alike in unrelated texts.  The emptiest
+    are left out, as long as they are fewer than the blocks that must be equal:
+    one of the fuller blocks is then equal too, and neither side leaves it out.  The last eight bits are the band.
     """
     own = mix(parts + mix(np.arange(len(parts), dtype=np.uint64) + np.uint64(band << 32)))
     if k == 1:
-        full = np.bitwise_count(parts) > 2
-        own = own[full] if (~full).sum() < equal else own
+        filled = bits(parts)
+        own = own[filled > max(few for few in range(-1, 3) if (filled <= few).sum() < equal)]
     else:
         own = mix(own[np.array(list(combinations(range(len(parts)), k)))].sum(1, dtype=np.uint64))
     return own & np.uint64(2**64 - 256) | np.uint64(band)
@@ -145,7 +158,7 @@ def _close_sketches(pairs: DataFrame, classes: DataFrame, bands: Bands) -> DataF
             for n, x, m, y in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
                 band = band_of(max(n, m))
                 near = min(n, m) * 100 >= max(n, m) * bands.percent
-                keep.append(near and int(np.bitwise_count(_blocks(x, n, band, bands) ^ _blocks(y, m, band, bands)).sum()) <= bands.differ(n, m))
+                keep.append(near and int(bits(_blocks(x, n, band, bands) ^ _blocks(y, m, band, bands)).sum()) <= bands.differ(n, m))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda x: classes.select(F.col("no").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
@@ -176,7 +189,7 @@ def _close_in_crowds(members: DataFrame, classes: DataFrame, bands: Bands, crowd
         within = rows["low"][0].as_py() == rows["high"][0].as_py()
         for i in range(len(no)):
             j = np.flatnonzero((group != group[i]) & (no > no[i]) & (within | (part != part[i])))
-            j = j[np.bitwise_count(blocks[j] ^ blocks[i]).sum(1, dtype=np.int64) <= most[i, j]]
+            j = j[bits(blocks[j] ^ blocks[i]).sum(1, dtype=np.int64) <= most[i, j]]
             found[0].extend([int(no[i])] * len(j))
             found[1].extend(no[j].tolist())
         return found
