@@ -62,9 +62,6 @@ class ForestParams:
     min_info_gain: float = 0.0
     max_bins: int = 32
     seed: int = DEFAULT_SEED
-    # Rows are repartitioned by key into this many partitions and sorted
-    # before fitting, so the same seed gives the same forest.
-    fit_partitions: int = 8
     # Trees are grown as this many sub-forests fitted concurrently.
     parallel_fits: int = 4
 

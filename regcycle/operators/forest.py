@@ -23,6 +23,8 @@ partitions and sorted before the fit, and the forest has a fixed seed.
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -66,20 +68,26 @@ def forest_estimator(params: ForestParams, features_col: str, label: str = LABEL
     )
 
 
-def _fit_input(df: DataFrame, params: ForestParams, key: str = KEY) -> DataFrame:
-    """Fit rows in a fixed partitioning and order, so a seed repeats the forest."""
+def fit_partitions(rows: int) -> int:
+    """Partitions for so many fit rows: both their number and their size grow with the square root."""
+    return math.ceil(math.sqrt(rows) / 10)
+
+
+def _fit_input(df: DataFrame, rows: int, key: str = KEY) -> DataFrame:
+    """Fit rows in a partitioning and order that only the rows decide, so a seed repeats the forest."""
     if key in df.columns:
-        return df.repartition(params.fit_partitions, key).sortWithinPartitions(key)
+        return df.repartition(fit_partitions(rows), key).sortWithinPartitions(key)
     return df
 
 
-def require_labels(df: DataFrame, label: str = LABEL) -> None:
-    """Fail when the fit rows are empty or hold a NULL or NaN label."""
+def require_labels(df: DataFrame, label: str = LABEL) -> int:
+    """The number of fit rows; fails when there are none or one has a NULL or NaN label."""
     row = df.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(~is_valid(F.col(label)), F.lit(1))).alias("bad")).first()
     if row["n"] == 0:
         raise ValueError("no rows to fit on")
     if row["bad"]:
         raise ValueError(f"{row['bad']} fit rows have a NULL or NaN label")
+    return row["n"]
 
 
 def tree_groups(num_trees: int, groups: int) -> list[int]:
@@ -91,23 +99,23 @@ def tree_groups(num_trees: int, groups: int) -> list[int]:
 def fit_scaled_forest(df: DataFrame, params: ForestParams = ForestParams(), features: Sequence[str] = FEATURES, label: str = LABEL) -> PipelineModel:
     """Fit scaler and forest as one unit on the fit rows.
 
-    The trees are grown as ``params.parallel_fits`` sub-forests with seeds
-    ``seed, seed + 1, ...``, fitted concurrently on the same prepared rows
+    The trees are grown as ``params.parallel_fits`` sub-forests, each with a
+    seed hashed from ``params.seed`` and its number, fitted concurrently on the same prepared rows
     (Spark runs jobs from several threads at once; a forest fit is bound by
     per-node work on the driver, so this shortens it).  A final
     ``SQLTransformer`` takes the tree-count-weighted mean of the sub-forest
     predictions, which is the mean over all trees.
     """
-    require_labels(df, label)
+    rows = require_labels(df, label)
     keep = [KEY] if KEY in df.columns else []
     assembler = VectorAssembler(inputCols=list(features), outputCol=RAW_VEC, handleInvalid="error")
     assembled = assembler.transform(df.select(*keep, *features, label))
     scaler = MinMaxScaler(inputCol=RAW_VEC, outputCol=SCALED_VEC).fit(assembled)
-    prepared = _fit_input(scaler.transform(assembled).select(*keep, SCALED_VEC, label), params).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = _fit_input(scaler.transform(assembled).select(*keep, SCALED_VEC, label), rows).persist(StorageLevel.MEMORY_AND_DISK)
     counts = tree_groups(params.num_trees, params.parallel_fits)
 
     def fit_group(i: int) -> RandomForestRegressionModel:
-        group = replace(params, num_trees=counts[i], seed=params.seed + i)
+        group = replace(params, num_trees=counts[i], seed=zlib.crc32(f"{params.seed}/{i}".encode()))
         return forest_estimator(group, SCALED_VEC, label).setPredictionCol(f"{GROUP_PRED}{i}").fit(prepared)
 
     try:
@@ -144,19 +152,16 @@ def forest_stats(model: PipelineModel) -> tuple[int, int, int]:
 
 
 def spread_for_scoring(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Rows spread over at least as many partitions as the cluster has cores.
+    """Rows spread by key over the session's shuffle partitions.
 
-    Scoring a forest is CPU-bound (every row walks every tree), so input that
-    arrives in fewer partitions than cores -- a small table in one file --
-    is hash-partitioned by key first.  Input that is already split finely
-    enough, and streams, are left as they are.
+    Every row walks every tree, which costs far more than moving the row, so a
+    small table in one file is scored by all cores.  Streams are left as they
+    are.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key) if key in df.columns else df.repartition(cores)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key) if key in df.columns else df.repartition(parts)
 
 
 def predict(model: PipelineModel, df: DataFrame, pred_col: str = PRED) -> DataFrame:
@@ -191,10 +196,7 @@ def evaluation(scored: DataFrame, label: str = LABEL, pred: str = PRED, by: Sequ
     return agg.select(
         *by,
         F.coalesce(guard.cast("long"), done["n"]).alias("n"),
-        done["mae"].alias("mae"),
-        done["mse"].alias("mse"),
-        done["r2"].alias("r2"),
-        done["loss"].alias("loss"),
+        *(F.coalesce(guard.cast("double"), done[m]).alias(m) for m in ("mae", "mse", "r2", "loss")),  # each fails when read alone
     )
 
 

@@ -360,7 +360,8 @@ def feature_drift_psi(
     valid = counts.where(F.col("bin").isNotNull())
     shares = valid.withColumn("p", F.col("k") / F.sum("k").over(w))
     base_shares = shares.where(F.col(BATCH) == F.lit(baseline)).select("feature", "bin", F.col("p").alias("q"))
-    grid = shares.select(BATCH, "feature").distinct().join(F.broadcast(base_shares.select("feature", "bin")), "feature")
+    # Every bin counts, also one that is empty in the baseline or in the batch.
+    grid = shares.select(BATCH, "feature").distinct().withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     full = grid.join(shares.select(BATCH, "feature", "bin", "p"), [BATCH, "feature", "bin"], "left").join(base_shares, ["feature", "bin"], "left")
     p = F.greatest(F.coalesce(F.col("p"), F.lit(0.0)), F.lit(floor))
     q = F.greatest(F.coalesce(F.col("q"), F.lit(0.0)), F.lit(floor))
@@ -440,22 +441,23 @@ def label_readiness_by_batch(batches: DataFrame, log: DataFrame) -> DataFrame:
     """Per batch: how many rows have their label, and whether monitoring can run.
 
     A batch is monitorable when it has stored predictions and every scored
-    row has a label; until then prod monitoring of the batch would fail.
+    key has a labelled row; until then prod monitoring of the batch would fail.
+    A stored prediction without a row in the batch table is unlabelled.
     """
     scored = log.select(KEY, BATCH).distinct().withColumn("__scored", F.lit(True))
-    rows = batches.select(KEY, BATCH, is_valid(F.col(LABEL)).alias("__lab")).join(scored, [KEY, BATCH], "left")
-    s = F.coalesce(F.col("__scored"), F.lit(False))
+    rows = batches.select(KEY, BATCH, is_valid(F.col(LABEL)).alias("__lab")).withColumn("__row", F.lit(True)).join(scored, [KEY, BATCH], "full")
+    s, labelled = F.coalesce(F.col("__scored"), F.lit(False)), F.coalesce(F.col("__lab"), F.lit(False))
     out = rows.groupBy(BATCH).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("__lab"), F.lit(1))).alias("n_labelled"),
+        F.count("__row").alias("n_rows"),
+        F.count(F.when(labelled, F.lit(1))).alias("n_labelled"),
         F.count(F.when(s, F.lit(1))).alias("n_scored"),
-        F.count(F.when(s & ~F.col("__lab"), F.lit(1))).alias("n_scored_unlabelled"),
+        F.count(F.when(s & ~labelled, F.lit(1))).alias("n_scored_unlabelled"),
     )
     return out.select(
         BATCH,
         "n_rows",
         "n_labelled",
-        (F.col("n_labelled") / F.col("n_rows")).alias("labelled_share"),
+        F.try_divide("n_labelled", "n_rows").alias("labelled_share"),
         "n_scored",
         "n_scored_unlabelled",
         ((F.col("n_scored") > 0) & (F.col("n_scored_unlabelled") == 0)).alias("monitorable"),

@@ -141,7 +141,7 @@ def tag_batch_series(spark: SparkSession, data_dir: str, series: str = "1") -> D
 
 def numeric_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature columns with their types and whether the scaler applies."""
-    info = columns.numeric_feature_columns(_batches(spark, data_dir))
+    info = columns.numeric_feature_columns(spark.read.parquet(f"{data_dir}/housing_batches.parquet"))
     schema = T.StructType(
         [
             T.StructField("column", T.StringType()),

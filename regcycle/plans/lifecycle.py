@@ -9,6 +9,7 @@ in :mod:`regcycle.plans.models` run them on the given tables.
 from __future__ import annotations
 
 import math
+import time
 import uuid
 from datetime import datetime, timezone
 
@@ -75,6 +76,7 @@ def train_job(
     (fit-row metrics prefixed ``training_``) and a registration event in stage
     'None'.  Returns the result row, the model and the logged metrics.
     """
+    started = datetime.now(timezone.utc)
     forest.require_labels(training)
     flagged = sampling.holdout_flags(training.select(KEY, *FEATURES, LABEL), KEY, test_size, params.seed)
     fit_rows = flagged.where(~F.col("holdout")).drop("holdout")
@@ -95,7 +97,6 @@ def train_job(
         "training_rmse": math.sqrt(fit["mse"]) if fit["mse"] is not None else None,
         "training_r2": fit["r2"],
     }
-    started = datetime.now(timezone.utc)
     experiment = experiment_of(spark, store, name)
     runs_ops.append_runs(store.runs_path, runs_ops.run_row(spark, run_id, experiment, params, metrics, path, started))
     new = spark.createDataFrame([(name, run_id, 0)], "name string, run_id string, pos long")
@@ -202,10 +203,13 @@ def score_job(spark: SparkSession, store: RegistryStore, rows: DataFrame, out_pa
     if cfg.tag_batch:
         if series is not None:
             scored = scored.withColumn(BATCH, F.lit(str(series)))
-        run_ts = datetime.now(timezone.utc).replace(tzinfo=None)
-        scored = scored.withColumn("scored_at", F.lit(run_ts).cast("timestamp"))
+        # An instant, whatever the time zones of this process and of the session.
+        run_ts = F.timestamp_micros(F.lit(time.time_ns() // 1000))
+        scored = scored.withColumn("scored_at", run_ts)
         write_output(scored, out_path, cfg.predictions_mode, PREDICTION_LOG, (BATCH,))
-        back = read_table(spark, out_path, PREDICTION_LOG).where(F.col("scored_at") == F.lit(run_ts).cast("timestamp"))
+        back = read_table(spark, out_path, PREDICTION_LOG).where(F.col("scored_at") == run_ts)
+        if series is not None:
+            back = back.where(F.col(BATCH) == str(series))  # only this batch's folder is read
         return back.select(KEY, PRED, BATCH, VERSION)
     write_output(scored.select(KEY, PRED), out_path, cfg.predictions_mode, STAGING_PREDICTIONS)
     return read_table(spark, out_path, STAGING_PREDICTIONS)

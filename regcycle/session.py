@@ -45,7 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from the session (``spark.checkpoint.dir`` or the context's
     checkpoint folder).  Only when neither is set, as in a local test
-    session, a fresh temporary folder is created and set for the session.
+    session, a fresh temporary folder is created and set for the session; on a
+    cluster, whose machines would not share it, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
         return _parent_of_checkpoint(current, spark)
     configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="regcycle-")
         spark.conf.set(CHECKPOINT_KEY, configured)
     sc.setCheckpointDir(configured)

@@ -48,7 +48,7 @@ def volume_windows_stream(spark: SparkSession, log_dir: str, state_dir: str, glo
     batch); the other deduplicates (hour, batch, key) and counts keys.
     """
     log = file_stream(spark, log_dir, PREDICTION_LOG, glob, max_files)
-    hourly = log.select(F.date_trunc("hour", F.col("scored_at")).alias("window_start"), BATCH, KEY)
+    hourly = log.select(F.window("scored_at", "1 hour")["start"].alias("window_start"), BATCH, KEY)
     rows = hourly.groupBy("window_start", BATCH).agg(F.count(F.lit(1)).alias("n_rows"))
     keys = hourly.dropDuplicates(["window_start", BATCH, KEY]).groupBy("window_start", BATCH).agg(F.count(F.lit(1)).alias("n_keys"))
     run_update(rows, f"{state_dir}/rows", f"{state_dir}/_rows_checkpoint")

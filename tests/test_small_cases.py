@@ -208,3 +208,47 @@ def test_local_time_and_utc_day_ignore_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+def test_instants_do_not_depend_on_the_session_time_zone(spark):
+    from regcycle.functions.timefn import to_local_time
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            # 09:30 UTC on the day the clocks go back in Los Angeles, where that hour occurs twice.
+            row = spark.sql("SELECT timestamp '2026-11-01 09:30:00 UTC' AS ts").select(to_local_time("ts", "Asia/Singapore").cast("string").alias("at")).first()
+            assert row["at"] == "2026-11-01 17:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_every_metric_fails_on_a_missing_label(spark):
+    import pytest
+
+    from regcycle.operators.forest import evaluation
+
+    scored = spark.createDataFrame([(1.0, 1.5), (None, 2.0), (3.0, 2.5)], "med_house_val double, pred double")
+    for name in ("n", "mae", "mse", "r2", "loss"):
+        with pytest.raises(Exception, match="NULL or NaN"):
+            evaluation(scored).select(name).collect()
+
+
+def test_drift_counts_bins_that_the_baseline_lacks(spark):
+    import math
+
+    from regcycle.operators.reports import feature_drift_psi
+
+    rows = [("1", float(i % 2)) for i in range(100)] + [("2", 5.0) for _ in range(100)]
+    found = {r["series"]: r["psi"] for r in feature_drift_psi(spark.createDataFrame(rows, "series string, x double"), features=["x"]).collect()}
+    assert found["1"] == 0 and found["2"] > math.log(100)
+
+
+def test_scored_rows_without_a_stored_row_are_not_ready(spark):
+    from regcycle.operators.reports import label_readiness_by_batch
+
+    batches = spark.createDataFrame([(1, "7", 2.0)], "row_id long, series string, med_house_val double")
+    log = spark.createDataFrame([(1, "7"), (2, "7")], "row_id long, series string")
+    row = label_readiness_by_batch(batches, log).first()
+    assert (row["n_rows"], row["n_scored"], row["n_scored_unlabelled"], row["monitorable"]) == (1, 2, 1, False)
