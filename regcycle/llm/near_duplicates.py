@@ -268,11 +268,12 @@ def near_duplicates(
     )
     meeting = Window.partitionBy("key")
     met = stored(
-        _meetings(classes, bands).withColumn("hub", F.min("no").over(meeting)).withColumn("members", F.count("*").over(meeting)).where("members > 1"),
+        _meetings(classes, bands).withColumn("hub", F.min(F.struct("no", "n")).over(meeting)).withColumn("members", F.count("*").over(meeting)).where("members > 1"),
         "meetings",
     )
     # First each class against one of its meeting: that joins most groups without pairing their members.
-    stars = met.where("no <> hub").select(F.col("hub").alias("a"), F.col("no").alias("b")).distinct()
+    alike = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent  # else the sizes alone rule it out
+    stars = met.where("no <> hub.no").where(alike("n", "hub.n")).select(F.col("hub.no").alias("a"), F.col("no").alias("b")).distinct()
     first = _similar(stored(_close_sketches(stars, classes, bands), "close-pairs"), classes, docs, shingle_words, bands)
     joined = components(first)
     # Then, where a meeting still has several groups, every pair of members from different ones.
@@ -281,8 +282,7 @@ def near_duplicates(
     members = stored(grouped.join(mixed, "key"), "mixed-meetings")
     few, many = members.where(F.col("members") <= CROWD), members.where(F.col("members") > CROWD)
     other = few.select("key", F.col("no").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-    alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent  # else the sizes alone rule it out
-    pairs = few.join(other, "key").where("group <> other and no < b").where(alike).select(F.col("no").alias("a"), "b").distinct()
+    pairs = few.join(other, "key").where("group <> other and no < b").where(alike("n", "m")).select(F.col("no").alias("a"), "b").distinct()
     close = _close_sketches(pairs, classes, bands).union(_close_in_crowds(many, classes, bands, 8 * CROWD)).distinct()
     second = _similar(stored(close, "close-pairs"), classes, docs, shingle_words, bands)
     groups = components(first.unionByName(second))
