@@ -6,9 +6,9 @@ prediction per key.  Monitoring counts a prediction once per distinct
 (row_id, pred, series), so repeats drop out but rescored keys with a
 different pred all count.
 
-Deduplication is a ``groupBy`` over the distinct columns, so repeats are
-merged map-side before the shuffle; labels are joined on (row_id, series)
-with a shuffle join, since both sides grow with the data (no broadcast).
+The log is dealt by (row_id, series) once: repeats are merged there, and labels
+join on the same columns without another shuffle of the log.  Both sides grow
+with the data, so neither is broadcast unchecked.
 Per-batch metrics come from one ``agg`` with partial aggregation, so a batch
 holding a large share of the log is not a hot task.
 """
@@ -31,11 +31,6 @@ def kept_predictions(log: DataFrame, cols: Sequence[str] = KEPT, count_col: str
     return log.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def labels_of(batches: DataFrame, key: str = KEY, batch: str = BATCH, label: str = LABEL) -> DataFrame:
-    """(key, batch, label) of the batch table."""
-    return batches.select(key, batch, label)
-
-
 def pair_with_labels(kept: DataFrame, batches: DataFrame, on: Sequence[str] = (KEY, BATCH), label: str = LABEL) -> DataFrame:
     """Left join predictions to the label of the same key and batch.
 
@@ -77,7 +72,7 @@ def batch_errors(
 
 def kept_metrics_by_batch(log: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch of the log: n_log, n_kept and the error metrics of kept rows."""
-    kept = kept_predictions(log)
+    kept = kept_predictions(log.repartition(KEY, BATCH))
     paired = pair_with_labels(kept, batches)
     return batch_errors(
         paired,
@@ -87,7 +82,7 @@ def kept_metrics_by_batch(log: DataFrame, batches: DataFrame) -> DataFrame:
 
 def residuals(log: DataFrame, batches: DataFrame, label: str = LABEL, pred: str = PRED, cap: float | None = None) -> DataFrame:
     """One row per kept, labelled prediction with its error and absolute error."""
-    kept = kept_predictions(log).drop("n")
+    kept = kept_predictions(log.repartition(KEY, BATCH)).drop("n")
     labels = batches.select(KEY, BATCH, label).where(is_valid(F.col(label)))
     out = kept.join(labels, [KEY, BATCH], "inner").withColumn("error", F.col(pred) - F.col(label))
     out = out.withColumn("abs_error", F.abs(F.col("error")))

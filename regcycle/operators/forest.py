@@ -141,6 +141,13 @@ def stored_ranges(model: PipelineModel) -> list[tuple[str, float, float]]:
     return [(f, float(a), float(b)) for f, a, b in zip(assembler.getInputCols(), lo, hi)]
 
 
+def importances(model: PipelineModel) -> list[tuple[str, float]]:
+    """(feature, share in the error reduction by the splits), the mean over all trees."""
+    forests = forests_of(model)
+    total = sum(f.featureImportances.toArray() * f.getNumTrees for f in forests)
+    return list(zip(model.stages[0].getInputCols(), (total / (total.sum() or 1.0)).tolist()))
+
+
 def forest_stats(model: PipelineModel) -> tuple[int, int, int]:
     """(number of trees, depth of the deepest tree, total nodes) over all sub-forests."""
     forests = forests_of(model)

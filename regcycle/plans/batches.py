@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from regcycle.config import BATCH, DEFAULT_BOUNDS, DEFAULT_SEED, FEATURES, KEY, LABEL, env_config
 from regcycle.functions import columns
-from regcycle.operators import sampling
-from regcycle.schemas import HOUSING_BATCHES, HOUSING_SOURCE, LABELLED, PREDICTIONS
+from regcycle.operators import labels, sampling
+from regcycle.schemas import HOUSING_BATCHES, HOUSING_SOURCE, PREDICTIONS
 from regcycle.session import fresh_path
 from regcycle.sources import deliveries
 from regcycle.sources.tables import load, read_batch, read_table, replace_table, scan_batch, table_path, write_batches, write_output
@@ -84,12 +84,13 @@ def split_batch(batches: DataFrame, series: str, seed_value: int = DEFAULT_SEED)
 
 
 def prepare_job(batches: DataFrame, series: str, training_path: str, validation_path: str, seed_value: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Write the training and validation tables of one batch, replacing both."""
+    """Write the training and validation tables of one batch with all its columns, replacing both."""
     spark = batches.sparkSession
     training, validation = split_batch(batches, series, seed_value)
-    replace_table(training.select(*LABELLED_COLS), training_path)
-    replace_table(validation.select(*LABELLED_COLS), validation_path)
-    return read_table(spark, training_path, LABELLED), read_table(spark, validation_path, LABELLED)
+    training, validation = training.drop(BATCH), validation.drop(BATCH)
+    replace_table(training, training_path)
+    replace_table(validation, validation_path)
+    return read_table(spark, training_path, training.schema), read_table(spark, validation_path, training.schema)
 
 
 def prepare_split_tables(spark: SparkSession, data_dir: str, series: str = "1") -> DataFrame:
@@ -170,6 +171,15 @@ def write_batches_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path, HOUSING_BATCHES).select(*HOUSING_BATCHES.fieldNames())
 
 
+def apply_label_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch table with late and corrected labels, stored by batch; returns each row with what changed."""
+    changes = fresh_path(spark, "label_changes")
+    labels.apply_deliveries(_batches(spark, data_dir), load(spark, data_dir, "label_deliveries")).write.parquet(changes)
+    applied = spark.read.parquet(changes)
+    write_batches(applied.drop("status"), fresh_path(spark, "batches"))
+    return applied
+
+
 def read_one_batch(spark: SparkSession, data_dir: str, series: str = "1") -> DataFrame:
     """One batch read from partitioned batch storage, touching only its folder."""
     path = fresh_path(spark, "batches")

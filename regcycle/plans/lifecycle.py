@@ -18,23 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regcycle.config import BATCH, FEATURES, KEY, LABEL, MODEL_NAME, PRED, STAGE_NONE, STAGE_PRODUCTION, VERSION, ForestParams, env_config
+from regcycle.config import BATCH, KEY, LABEL, MODEL_NAME, PRED, STAGE_ARCHIVED, STAGE_NONE, STAGE_PRODUCTION, VERSION, ForestParams, env_config
+from regcycle.functions.columns import model_features
 from regcycle.functions.metrics import error_aggs, finish_errors, is_valid
 from regcycle.functions.timefn import stamp_time
 from regcycle.operators import forest, promotion, registry, runs as runs_ops, sampling
 from regcycle.operators.accuracy import kept_predictions
+from regcycle.plans.batches import prepare_job
 from regcycle.sources.registry_store import RegistryStore, load_model
+from regcycle.schemas import PREDICTION_LOG
 from regcycle.sources.tables import read_table, write_output
 
-PREDICTION_LOG = T.StructType(
-    [
-        T.StructField(KEY, T.LongType()),
-        T.StructField(PRED, T.DoubleType()),
-        T.StructField(BATCH, T.StringType()),
-        T.StructField(VERSION, T.IntegerType()),
-        T.StructField("scored_at", T.TimestampType()),
-    ]
-)
 STAGING_PREDICTIONS = T.StructType([T.StructField(KEY, T.LongType()), T.StructField(PRED, T.DoubleType())])
 MONITORING = T.StructType([T.StructField("r2", T.DoubleType()), T.StructField("ts", T.TimestampNTZType())])
 
@@ -71,16 +65,17 @@ def train_job(
 ) -> tuple[DataFrame, PipelineModel, dict]:
     """Fit a scaled forest, log the run and register the next version.
 
+    Features are all columns but the key, the batch id and the label.
     Holds out exactly ceil(test_size * n) rows, fits scaler and forest on the
     rest, measures holdout and fit-row errors, saves the unit, appends the run
     (fit-row metrics prefixed ``training_``) and a registration event in stage
     'None'.  Returns the result row, the model and the logged metrics.
     """
     started = datetime.now(timezone.utc)
-    forest.require_labels(training)
-    flagged = sampling.holdout_flags(training.select(KEY, *FEATURES, LABEL), KEY, test_size, params.seed)
+    features = model_features(training)
+    flagged = sampling.holdout_flags(training.select(KEY, *features, LABEL), KEY, test_size, params.seed)
     fit_rows = flagged.where(~F.col("holdout")).drop("holdout")
-    model = forest.fit_scaled_forest(fit_rows, params)
+    model = forest.fit_scaled_forest(fit_rows, params, features)
     run_id = uuid.uuid4().hex
     path = store.model_path(run_id)
     model.write().overwrite().save(path)
@@ -306,3 +301,83 @@ def monitor_job(
             raise ValueError("prod monitoring needs a batch id")
         return monitor_prod(predictions, labels, series, out_path, now)
     return monitor_staging(predictions, labels, out_path, now)
+
+
+def score_and_monitor_job(
+    spark: SparkSession, store: RegistryStore, env: str, rows: DataFrame, root: str, series: str, name: str = MODEL_NAME, now: datetime | None = None
+) -> DataFrame:
+    """Score an env's labelled rows, then measure what its predictions table under ``root`` holds.
+
+    Returns one row: the model's version, the rows scored now, stored in all
+    and measured, and the stored monitoring record.  A missing label fails
+    the job before a record is written.
+    """
+    cfg = env_config(env)
+    path = f"{root}/{cfg.predictions_table}"
+    version = registry.resolve_version(store.events(spark), name, stage=STAGE_PRODUCTION).select("version")
+    scored = score_job(spark, store, rows, path, env, series if cfg.tag_batch else None, name).count()
+    held = read_table(spark, path, PREDICTION_LOG if cfg.tag_batch else STAGING_PREDICTIONS)
+    record = monitor_job(spark, env, held, rows, f"{root}/{cfg.monitoring_table}", series, now)
+    kept = kept_predictions(held.where(F.col(BATCH) == series)) if cfg.tag_batch else held
+    counts = {"n_scored": scored, "n_stored": held.count(), "n_kept": kept.count()}
+    return record.select(
+        F.lit(env).alias("env"), F.lit(version.first()["version"]).alias("model_version"), *(F.lit(n).cast("long").alias(c) for c, n in counts.items()), "r2", "ts"
+    )
+
+
+def score_missing_job(spark: SparkSession, store: RegistryStore, batches: DataFrame, log_path: str, name: str = MODEL_NAME) -> DataFrame:
+    """Score the batch rows that the log lacks for the production version, and append them to it."""
+    version, _ = production_model(spark, store, name)
+    done = read_table(spark, log_path, PREDICTION_LOG).where(F.col(VERSION) == version).select(F.col(KEY).alias("k"), F.col(BATCH).alias("b"))
+    missing = batches.join(done, F.col(KEY).eqNullSafe(F.col("k")) & F.col(BATCH).eqNullSafe(F.col("b")), "left_anti")
+    return score_job(spark, store, missing, log_path, "prod", name=name).select(KEY, BATCH, VERSION, PRED)
+
+
+def train_on_table_job(
+    spark: SparkSession, table: DataFrame, series: str, store: RegistryStore, root: str, name: str = MODEL_NAME, params: ForestParams = ForestParams()
+) -> DataFrame:
+    """Split, train and register on whatever feature columns ``table`` has, then score all its rows.
+
+    The split tables and predictions are written under ``root``.  Returns each
+    feature of the stored model with its type and importance.
+    """
+    training, _ = prepare_job(table, series, f"{root}/training", f"{root}/validation")
+    result, _, _ = train_job(spark, training, store, name, params)
+    run = result.first()
+    model = load_model(store.runs(spark), run["run_id"])
+    score_rows(model, table, run["version"]).write.parquet(f"{root}/predictions")
+    rows = [(f, table.schema[f].dataType.simpleString(), share) for f, share in forest.importances(model)]
+    return spark.createDataFrame(rows, "feature string, data_type string, importance double")
+
+
+def roll_back_job(spark: SparkSession, store: RegistryStore, log: DataFrame, batches: DataFrame, name: str = MODEL_NAME) -> DataFrame:
+    """Restore the previous production version if it predicted the rows that both have scored better.
+
+    Both events of a roll-back are appended in one write.  Without a current
+    and a previous production version the job fails and writes nothing.
+    """
+    events = registry.distinct_events(store.events(spark)).where(F.col("name") == name)
+    in_production = F.col("stage") == STAGE_PRODUCTION
+    now = registry.current_stages(events).where(in_production).orderBy(F.col("last_seq").desc()).first()
+    if now is None:
+        raise LookupError(f"model {name!r} has no version in production")
+    current = now["version"]
+    before = events.where(in_production & (F.col("seq") < now["last_seq"]) & (F.col("version") != current)).orderBy(F.col("seq").desc()).first()
+    if before is None:
+        raise LookupError(f"model {name!r} has no previous production version")
+    previous = before["version"]
+    mean_of = lambda v: F.avg(F.when(F.col(VERSION) == v, F.col(PRED)))
+    scored = log.where(F.col(VERSION).isin(current, previous)).repartition(KEY, BATCH).select(KEY, BATCH, VERSION, PRED).distinct()
+    both = scored.groupBy(KEY, BATCH).agg(mean_of(current).alias("now"), mean_of(previous).alias("then")).where("now is not null and then is not null")
+    pairs = both.join(batches.where(is_valid(F.col(LABEL))).select(KEY, BATCH, LABEL), [KEY, BATCH])
+    errors = pairs.agg(*error_aggs(LABEL, "now", prefix="now_"), *error_aggs(LABEL, "then", prefix="then_"))
+    row = errors.select(F.col("now_n").alias("n"), finish_errors("now_")["r2"].alias("now"), finish_errors("then_")["r2"].alias("then")).first()
+    worse = None not in (row["now"], row["then"]) and row["then"] > row["now"]  # never true for NaN
+    if worse:
+        last = events.agg(F.max("seq")).first()[0]
+        changes = [(name, last + 1, previous, STAGE_PRODUCTION, before["run_id"]), (name, last + 2, current, STAGE_ARCHIVED, now["run_id"])]
+        store.append_new_events(spark.createDataFrame(changes, "name string, seq long, version int, stage string, run_id string"))
+    return spark.createDataFrame(
+        [(current, previous, row["n"], row["now"], row["then"], worse)],
+        "current int, previous int, n_common long, current_r2 double, previous_r2 double, roll_back boolean",
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regcycle.operators import accuracy, reports
+from regcycle.operators import accuracy, labels, reports
 from regcycle.sources.tables import load
 
 
@@ -16,6 +16,11 @@ def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "housing_batches")
 
 
+def label_arrival_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after scoring each batch's labels arrived, and since when it has them all."""
+    return labels.label_arrival(_log(spark, data_dir), load(spark, data_dir, "label_deliveries"))
+
+
 def distinct_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (row_id, pred, series) of the log with how many rows carry each."""
     return accuracy.kept_predictions(_log(spark, data_dir))

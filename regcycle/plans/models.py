@@ -120,11 +120,20 @@ def monitor_validation_staging(spark: SparkSession, data_dir: str, series: str =
     return lifecycle.monitor_staging(log, validation, fresh_path(spark, "staging_monitoring"))
 
 
-def monitor_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of every batch in one pass, appended to a monitoring history."""
+def monitor_all_batches(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    """Accuracy of every batch in one pass, appended to the history at ``history_path`` (by default a new one).
+
+    Returns this run's rows; earlier ones stay in the history.
+    """
     metrics = accuracy.kept_metrics_by_batch(load(spark, data_dir, "prediction_log"), _batches(spark, data_dir))
     cols = [BATCH, "n_log", "n_kept", "n_unlabelled", "mae", "mse", "r2"]
-    path = fresh_path(spark, "monitoring_history")
-    metrics.select(*cols, stamp_time().alias("ts")).write.mode("append").parquet(path)
-    return spark.read.parquet(path).select(*cols)
+    path = fresh_path(spark, "monitoring_run")
+    metrics.select(*cols, stamp_time().alias("ts")).write.parquet(path)
+    run = spark.read.parquet(path)
+    run.write.mode("append").parquet(history_path or fresh_path(spark, "monitoring_history"))
+    return run.select(*cols)
+
 
+def roll_back_worse_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restores the previous production version of the model if it predicted the same rows better."""
+    return lifecycle.roll_back_job(spark, new_store(spark, data_dir), load(spark, data_dir, "prediction_log"), _batches(spark, data_dir))

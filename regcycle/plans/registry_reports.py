@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regcycle.operators import registry, runs
@@ -73,16 +75,21 @@ def new_store(spark: SparkSession, data_dir: str) -> RegistryStore:
     return RegistryStore.create(fresh_path(spark, "registry"), _runs(spark, data_dir), _events(spark, data_dir))
 
 
-def register_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register every finished run that has a stored model but no version yet.
+def register_versions(spark: SparkSession, data_dir: str, models: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """Register new runs' models, given as (name, run_id), as the next versions of their names.
 
-    Runs take the next versions of their model names in start order; the
-    events are appended to a copy of the event log in one write and returned
-    as read back.
+    Within a name the list's order counts.  Without a list, every finished run
+    that has a stored model but no version yet is registered, in start order.
+    The events are appended to a copy of the event log in one write and
+    returned as read back.
     """
     store = new_store(spark, data_dir)
-    events, run_table = store.events(spark), store.runs(spark)
-    added = store.append_new_events(registry.register_versions(events, registry.pending_runs(events, run_table)))
+    events = store.events(spark)
+    if models is None:
+        new = registry.pending_runs(events, store.runs(spark))
+    else:
+        new = spark.createDataFrame([(*m, i) for i, m in enumerate(models)], "name string, run_id string, pos long")
+    added = store.append_new_events(registry.register_versions(events, new))
     return added.select("name", "seq", "version", "stage", "run_id")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regcycle.schemas import HOUSING_SOURCE
 from regcycle.session import fresh_path
@@ -25,28 +26,30 @@ def ingest_labelled(
 
     Any Spark file format works (Parquet, CSV with a header, JSON, ...); the
     schema is always declared, never inferred.  One pass validates every row
-    and writes it under ``out_root`` partitioned by ``valid``: usable rows
-    form the accepted table (``valid=true``), the others, with their reason,
-    the quarantine table (``valid=false``); each folder reads alone.  Returns
-    every row, read back, so each input row appears exactly once.
+    and writes it to one of two tables under ``out_root``: usable rows to the
+    accepted one, the others, with their reason, to the quarantine.  Both have
+    all columns and exist even without rows.  Returns every row, read back, so
+    each input row appears exactly once.
     """
     reader = spark.read.format(file_format).schema(HOUSING_SOURCE)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     rows = deliveries.validate(reader.load(source_path))
-    rows.write.mode("overwrite").partitionBy("valid").parquet(out_root)
-    back = spark.read.schema(rows.schema).parquet(out_root)
-    return back.select(*rows.columns)
+    rows.withColumn("accepted", F.col("valid")).write.mode("overwrite").partitionBy("accepted").parquet(out_root)
+    paths = [accepted_path(out_root), quarantine_path(out_root)]
+    for path in paths:
+        spark.createDataFrame([], rows.schema).write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(*paths)
 
 
 def accepted_path(out_root: str) -> str:
     """The accepted table of an ingest run."""
-    return f"{out_root}/valid=true"
+    return f"{out_root}/accepted=true"
 
 
 def quarantine_path(out_root: str) -> str:
     """The quarantine table of an ingest run."""
-    return f"{out_root}/valid=false"
+    return f"{out_root}/accepted=false"
 
 
 def ingest_labelled_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,14 @@ PREDICTION_LOG = T.StructType(
     ]
 )
 
+LABEL_DELIVERIES = T.StructType(
+    [
+        T.StructField("row_id", T.LongType()),
+        T.StructField(LABEL, _D),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
 MODEL_EVENTS = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -103,6 +111,7 @@ TABLES = {
     "housing_source": HOUSING_SOURCE,
     "housing_batches": HOUSING_BATCHES,
     "prediction_log": PREDICTION_LOG,
+    "label_deliveries": LABEL_DELIVERIES,
     "model_events": MODEL_EVENTS,
     "training_runs": TRAINING_RUNS,
 }

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("housing_source", "housing_batches", "prediction_log", "model_events", "training_runs")
+TABLES = ("housing_source", "housing_batches", "prediction_log", "label_deliveries", "model_events", "training_runs")
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
