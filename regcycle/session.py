@@ -57,7 +57,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="regcycle-")
-        spark.conf.set(CHECKPOINT_KEY, configured)
     sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
