@@ -112,7 +112,9 @@ def keys(parts: np.ndarray, band: int, equal: int, k: int) -> np.ndarray:
     return own & np.uint64(2**64 - 256) | np.uint64(band)
 
 
-def _sketched(docs: DataFrame, text_col: str, size: int, bands: Bands) -> DataFrame:
+def _sketched(docs: DataFrame, text_col: str, size: int, bands: Bands | None) -> DataFrame:
+    """Number of shingles, their digest and, with ``bands``, the sketches of every text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for batch in batches for part in by_size(batch, 1)):
             words, out = words_of(batch.column(1)), ([], [], [])
@@ -120,7 +122,7 @@ def _sketched(docs: DataFrame, text_col: str, size: int, bands: Bands) -> DataFr
                 own = shingles(words.of(i), size)
                 out[0].append(len(own))
                 out[1].append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-                out[2].append(b"".join(sketch(own, bands.layout(b)[0]).tobytes() for b in bands.of(len(own)) if bands.layout(b)[0]) if len(own) else None)
+                out[2].append(b"".join(sketch(own, bands.layout(b)[0]).tobytes() for b in bands.of(len(own)) if bands.layout(b)[0]) if bands and len(own) else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out[0], pa.int64()), pa.array(out[1], pa.binary()), pa.array(out[2], pa.binary())], ["id", "n", "print", "sketch"])
 
     kind = docs.schema["id"].dataType.simpleString()
@@ -259,10 +261,11 @@ def near_duplicates(
     """
     bands = Bands(percent)
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    sketched = stored(_sketched(docs, "text", shingle_words, bands), "sketches")
+    # Sketches are made again for the classes: that takes less than keeping those of all documents.
+    prints = stored(_sketched(docs, "text", shingle_words, None).drop("sketch"), "prints")
     # Documents with equal sets are one class from here on, so thousands of copies cost as much as one.
     classes = stored(
-        sketched.where("n > 0").groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("docs"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+        _sketched(docs, "text", shingle_words, bands).where("n > 0").groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("docs"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
         .withColumn("no", F.monotonically_increasing_id()),
         "classes",
     )
@@ -292,7 +295,7 @@ def near_duplicates(
         named.where("linked").join(linked, "group").select("print", "component_id")
         .unionByName(named.where("not linked and docs > 1").select("print", F.col("first").alias("component_id")))
     )
-    return sketched.select("id", "n", "print").join(labels, "print", "left").select(
+    return prints.join(labels, "print", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
 
