@@ -96,6 +96,16 @@ def bits(parts: np.ndarray) -> np.ndarray:
     return np.bitwise_count(parts & _FLIPS)
 
 
+def shortened(parts: np.ndarray) -> np.ndarray:
+    """The flipped bits of every four blocks laid over each other.
+
+    Such sketches differ in no more bits than whole ones, and those of
+    unrelated texts still differ in far more than similar sets can.
+    """
+    flips = (parts & _FLIPS).astype(np.uint32)
+    return np.bitwise_xor.reduce(np.append(flips, np.zeros(-len(flips) % 4, np.uint32)).reshape(-1, 4), axis=1)
+
+
 def keys(parts: np.ndarray, band: int, equal: int, k: int) -> np.ndarray:
     """What two similar sets share at least one of.
 
@@ -117,16 +127,18 @@ def _sketched(docs: DataFrame, text_col: str, size: int, bands: Bands | None) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for batch in batches for part in by_size(batch, 1)):
-            words, out = words_of(batch.column(1)), ([], [], [])
+            words, out = words_of(batch.column(1)), ([], [], [], [])
             for i in range(len(batch)):
                 own = shingles(words.of(i), size)
                 out[0].append(len(own))
                 out[1].append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-                out[2].append(b"".join(sketch(own, bands.layout(b)[0]).tobytes() for b in bands.of(len(own)) if bands.layout(b)[0]) if bands and len(own) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out[0], pa.int64()), pa.array(out[1], pa.binary()), pa.array(out[2], pa.binary())], ["id", "n", "print", "sketch"])
+                parts = [sketch(own, bands.layout(b)[0]) for b in bands.of(len(own)) if bands.layout(b)[0]] if bands and len(own) else []
+                out[2].append(b"".join(x.tobytes() for x in parts))
+                out[3].append(b"".join(shortened(x).tobytes() for x in parts))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out[0], pa.int64()), pa.array(out[1], pa.binary()), pa.array(out[2], pa.binary()), pa.array(out[3], pa.binary())], ["id", "n", "print", "sketch", "short"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, n long, print binary, sketch binary")
+    return docs.mapInArrow(run, f"id {kind}, n long, print binary, sketch binary, short binary")
 
 
 def _blocks(data: bytes, n: int, band: int, bands: Bands) -> np.ndarray:
@@ -135,6 +147,13 @@ def _blocks(data: bytes, n: int, band: int, bands: Bands) -> np.ndarray:
     return np.frombuffer(data, np.uint64)[skip : skip + bands.layout(band)[0]]
 
 
+def _short_blocks(data: bytes, n: int, band: int, bands: Bands) -> np.ndarray:
+    """The same for shortened sketches."""
+    size = lambda b: -(-bands.layout(b)[0] // 4)
+    skip = sum(map(size, range(band_of(n), band)))
+    return np.frombuffer(data, np.uint32)[skip : skip + size(band)]
+
+
 def _meetings(classes: DataFrame, bands: Bands) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -160,11 +179,11 @@ def _close_sketches(pairs: DataFrame, classes: DataFrame, bands: Bands) -> DataF
             for n, x, m, y in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
                 band = band_of(max(n, m))
                 near = min(n, m) * 100 >= max(n, m) * bands.percent
-                keep.append(near and int(bits(_blocks(x, n, band, bands) ^ _blocks(y, m, band, bands)).sum()) <= bands.differ(n, m))
+                keep.append(near and int(np.bitwise_count(_short_blocks(x, n, band, bands) ^ _short_blocks(y, m, band, bands)).sum()) <= bands.differ(n, m))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda x: classes.select(F.col("no").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "sketch_a", "n_b", "sketch_b").mapInArrow(run, "a long, b long")
+    side = lambda x: classes.select(F.col("no").alias(x), F.col("n").alias(f"n_{x}"), F.col("short").alias(f"short_{x}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "short_a", "n_b", "short_b").mapInArrow(run, "a long, b long")
 
 
 def _close_in_crowds(members: DataFrame, classes: DataFrame, bands: Bands, crowd: int) -> DataFrame:
@@ -176,22 +195,22 @@ def _close_in_crowds(members: DataFrame, classes: DataFrame, bands: Bands, crowd
     parts = F.ceil(F.col("members") / crowd).cast("int")
     part = F.pmod(F.xxhash64("no"), F.col("parts")).cast("int")
     dealt = (
-        members.join(classes.select("no", "sketch"), "no").withColumn("parts", parts).withColumn("part", part)
+        members.join(classes.select("no", "short"), "no").withColumn("parts", parts).withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "no", "group", "n", "sketch")
+        .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "no", "group", "n", "short")
         .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
     )
 
     def compare(rows: pa.Table) -> tuple[list[int], list[int]]:
         band = rows["key"][0].as_py() & 255
         no, n, group, part = (rows[x].to_numpy() for x in ("no", "n", "group", "part"))
-        blocks = np.stack([_blocks(data, size, band, bands) for data, size in zip(rows["sketch"].to_pylist(), n.tolist())])
+        blocks = np.stack([_short_blocks(data, size, band, bands) for data, size in zip(rows["short"].to_pylist(), n.tolist())])
         most = (100 - bands.percent) * (n[:, None] + n[None, :]) // (100 + bands.percent)
         found: tuple[list[int], list[int]] = ([], [])
         within = rows["low"][0].as_py() == rows["high"][0].as_py()
         for i in range(len(no)):
             j = np.flatnonzero((group != group[i]) & (no > no[i]) & (within | (part != part[i])))
-            j = j[bits(blocks[j] ^ blocks[i]).sum(1, dtype=np.int64) <= most[i, j]]
+            j = j[np.bitwise_count(blocks[j] ^ blocks[i]).sum(1, dtype=np.int64) <= most[i, j]]
             found[0].extend([int(no[i])] * len(j))
             found[1].extend(no[j].tolist())
         return found
@@ -262,10 +281,10 @@ def near_duplicates(
     bands = Bands(percent)
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     # Sketches are made again for the classes: that takes less than keeping those of all documents.
-    prints = stored(_sketched(docs, "text", shingle_words, None).drop("sketch"), "prints")
+    prints = stored(_sketched(docs, "text", shingle_words, None).select("id", "n", "print"), "prints")
     # Documents with equal sets are one class from here on, so thousands of copies cost as much as one.
     classes = stored(
-        _sketched(docs, "text", shingle_words, bands).where("n > 0").groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("docs"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+        _sketched(docs, "text", shingle_words, bands).where("n > 0").groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("docs"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("short").alias("short"))
         .withColumn("no", F.monotonically_increasing_id()),
         "classes",
     )
