@@ -1,15 +1,15 @@
 """Scores texts with an interpolated n-gram model of the corpus they come from.
 
-Words that make up a fair share of the corpus are classes of their own, all
-others form one class.  The class of a word depends on the word before it: its
-maximum-likelihood estimates of orders 2, 1 and 0 are mixed with weights that
-depend on how frequent that context is, and expectation-maximisation learns
-the weights on counts that the estimates have not seen (deleted interpolation).
-A rare word then has its share of its class.
-
-The vocabulary grows with the corpus and never leaves the executors.  Texts are
-packed into slices; each slice asks for the counts of its own distinct words,
-and the questions of all slices meet by ranges of word hashes.
+Every word pair of the training texts is counted, however rare.  What follows a
+word is estimated from its own pairs and from the words of the whole corpus;
+how far a context's pairs are trusted depends on how often it was seen.
+Expectation-maximisation learns that from all training texts, each compared
+with the counts of the others only (deleted interpolation).
+
+The counts grow with the corpus and never leave the executors.  Texts are
+packed into slices; each slice asks for the counts of its own distinct n-grams,
+and the questions of all slices meet by ranges of hashes, so a frequent n-gram
+is one question of each slice.
 """
 
 from __future__ import annotations
@@ -23,12 +23,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regcycle.llm.tables import stored
-from regcycle.llm.words import by_size, words_of
+from regcycle.llm.words import by_size, mix, words_of
 
-#: A word is a class of its own if at least one of so many tokens is that word, so there are no more classes than this.
-CLASSES = 300
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text among the hashes of words
 _RANGE_BYTES = 24 << 20
+#: Steps of a quarter of a power of two by which one estimate exceeds another; the first stands for an estimate of 0.
+_RATIOS = np.concatenate([[0.0], np.exp2(np.arange(-239, 240) / 4)])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte by byte of their places, as most are small."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], n * 8, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(kind).ravel()
+
+
+def _grams(words: np.ndarray, begins: np.ndarray, order: int) -> np.ndarray:
+    """For each n up to ``order``, the n-gram that ends at each token; a text begins after the end of another."""
+    out = [words]
+    for _ in range(1, order):
+        before = np.roll(out[-1], 1)
+        before[begins] = END
+        out.append(mix(before * np.uint64(0xD6E8FEB86659FD93) + words))
+    return np.stack(out) & ~np.uint64(3) | np.arange(1, order + 1, dtype=np.uint64)[:, None]
 
 
 def _slices(docs: DataFrame, slice_bytes: int) -> DataFrame:
@@ -37,172 +59,171 @@ def _slices(docs: DataFrame, slice_bytes: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for batch in batches for part in by_size(batch, 2, slice_bytes)):
             words = words_of(batch.column(2))
-            hashes = np.insert(words.hashes, words.rows[1:], END)
-            sizes = np.diff(words.rows) + 1
-            types, tokens = np.unique(hashes, return_inverse=True)
-            train = np.repeat(~np.asarray(batch.column(1).to_numpy(zero_copy_only=False), bool), sizes)
-            counts = np.bincount(tokens[train], minlength=len(types)).astype(np.int32)
+            types, tokens, counts = np.unique(np.insert(words.hashes, words.rows[1:], END), return_inverse=True, return_counts=True)
+            often = np.argsort(-counts)  # frequent words have small places, which take less room
+            place = np.empty_like(often)
+            place[often] = np.arange(len(often))
+            packed = [_packed(x) for x in (np.diff(words.rows) + 1, place[tokens], types[often])]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([uuid4().int >> 65]), pa.array([batch.column(0).to_pylist()], pa.list_(batch.column(0).type)), pa.array([batch.column(1).to_pylist()]),
-                    pa.array([sizes.astype(np.int32).tobytes()]), pa.array([tokens.astype(np.int32).tobytes()]), pa.array([types.tobytes()]), pa.array([counts.tobytes()]),
-                ],
-                ["slice", "ids", "held_out", "sizes", "tokens", "types", "counts"],
+                [pa.array([uuid4().int >> 65]), pa.array([len(tokens)]), *(pa.array([batch.column(k).to_pylist()], pa.list_(batch.column(k).type)) for k in (0, 1)), *(pa.array([x]) for x in packed)],
+                ["slice", "n_tokens", "ids", "held_out", "sizes", "tokens", "types"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"slice long, ids array<{kind}>, held_out array<boolean>, sizes binary, tokens binary, types binary, counts binary")
+    return docs.mapInArrow(run, f"slice long, n_tokens long, ids array<{kind}>, held_out array<boolean>, sizes binary, tokens binary, types binary")
 
 
-def _totals(slices: DataFrame) -> DataFrame:
-    """For each slice and range of hashes, the corpus counts of the slice's words there, in order.
+def _texts(held_out: list[bool], sizes: bytes, tokens: bytes, types: bytes, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of a slice in order, each token's places among them, and each token's text and whether that is for training."""
+    sizes = _unpacked(sizes)
+    grams = _grams(_unpacked(types, np.uint64)[_unpacked(tokens)], np.cumsum(sizes) - sizes, order)
+    distinct, places = np.unique(grams.ravel(), return_inverse=True)
+    return distinct, places.reshape(grams.shape), np.repeat(np.arange(len(sizes)), sizes), np.repeat(~np.array(held_out, bool), sizes)
 
-    ``tokens``, ``distinct`` and ``once`` describe the whole range and stand in one of its rows.
+
+def _totals(slices: DataFrame, order: int) -> DataFrame:
+    """For each slice and range of hashes, the training counts of the slice's n-grams there, in order.
+
+    ``tokens``, ``distinct`` and ``once`` describe the words of the whole range and stand in one of its rows.
     """
-    asked = slices.agg(F.sum(F.length("types"))).first()[0] or 0
-    ranges = 1 << max(0, int(asked * 3 // 2 // _RANGE_BYTES).bit_length())
+    asked = 8 * order * (slices.agg(F.sum("n_tokens")).first()[0] or 0)
+    ranges = 1 << int(asked // _RANGE_BYTES).bit_length()
     bounds = (np.arange(1, ranges, dtype=np.uint64) * np.uint64(2**64 // ranges)) if ranges > 1 else np.zeros(0, np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, types, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                types, counts = np.frombuffer(types, np.uint64), np.frombuffer(counts, np.int32)
-                cuts = [0, *np.searchsorted(types, bounds).tolist(), len(types)]
+            for number, *packed in zip(*(c.to_pylist() for c in batch.columns)):
+                grams, places, _, train = _texts(*packed, order)
+                counts = np.bincount(places[:, train].ravel(), minlength=len(grams))
+                cuts = [0, *np.searchsorted(grams, bounds).tolist(), len(grams)]
                 rows = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _, _ in rows], pa.int32()), pa.array([number] * len(rows), pa.int64()), pa.array([types[a:b].tobytes() for _, a, b in rows], pa.binary()), pa.array([counts[a:b].tobytes() for _, a, b in rows], pa.binary())],
-                    ["range", "slice", "types", "counts"],
+                    [
+                        pa.array([k for k, _, _ in rows], pa.int32()), pa.array([number] * len(rows), pa.int64()),
+                        pa.array([_packed(np.diff(grams[a:b], prepend=np.uint64(0))) for _, a, b in rows], pa.binary()), pa.array([_packed(counts[a:b]) for _, a, b in rows], pa.binary()),
+                    ],
+                    ["range", "slice", "grams", "counts"],
                 )
 
     def answer(rows: pa.Table) -> pa.Table:
-        types = [np.frombuffer(x, np.uint64) for x in rows["types"].to_pylist()]
-        distinct, same = np.unique(np.concatenate(types), return_inverse=True)
-        counts = np.concatenate([np.frombuffer(x, np.int32) for x in rows["counts"].to_pylist()])
-        total = np.bincount(same, counts, len(distinct)).astype(np.int64)
-        own = np.split(total[same], np.cumsum([len(x) for x in types])[:-1])
+        grams = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in rows["grams"].to_pylist()]
+        distinct, same = np.unique(np.concatenate(grams), return_inverse=True)
+        total = np.bincount(same, np.concatenate([_unpacked(x) for x in rows["counts"].to_pylist()]), len(distinct)).astype(np.int64)
+        own = np.split(total[same], np.cumsum([len(x) for x in grams])[:-1])
+        words = total[distinct & np.uint64(3) == 1]
         once = lambda n: pa.array([int(n), *[0] * (len(own) - 1)], pa.int64())
         return pa.table({
-            "range": rows["range"], "slice": rows["slice"], "totals": pa.array([x.tobytes() for x in own], pa.binary()),
-            "tokens": once(total.sum()), "distinct": once((total > 0).sum()), "once": once((total == 1).sum()),
+            "range": rows["range"], "slice": rows["slice"], "totals": pa.array([_packed(x) for x in own], pa.binary()),
+            "tokens": once(words.sum()), "distinct": once((words > 0).sum()), "once": once((words == 1).sum()),
         })
 
-    asked = slices.select("slice", "types", "counts").mapInArrow(ask, "range int, slice long, types binary, counts binary")
-    return asked.groupBy("range").applyInArrow(answer, "range int, slice long, totals binary, tokens long, distinct long, once long")
-
+    questions = slices.select("slice", "held_out", "sizes", "tokens", "types").mapInArrow(ask, "range int, slice long, grams binary, counts binary")
+    return questions.groupBy("range").applyInArrow(answer, "range int, slice long, totals binary, tokens long, distinct long, once long")
 
-class Model:
-    """Class probabilities by context, from counts of neighbouring classes in two halves of the training texts."""
 
-    def __init__(self, frequent: dict[int, int], tokens: int, distinct: int, once: int, pairs: np.ndarray):
-        self.hashes = np.array(sorted(frequent), np.uint64)
-        rare = len(frequent)  # the class of all other words
-        self.tokens, self.distinct = tokens, distinct
-        self.rare_tokens = tokens - sum(frequent.values())
-        # Words seen once tell how often the next one is new.
-        self.unseen = (once + 0.5) / (self.rare_tokens + 1)
-        halves = np.zeros((2, rare + 1, rare + 1))
-        for half, before, word, n in pairs:
-            halves[half, before, word] += n
-        contexts = halves.sum((0, 2))
-        self.buckets = np.log2(contexts + 1).astype(int)
-        weights = self._learn(halves)
-        self.table = np.log10(self._mixed(halves.sum(0), weights))
-
-    def _orders(self, counts: np.ndarray) -> np.ndarray:
-        """Estimates of orders 2, 1 and 0 for each context and class."""
-        one = counts.sum(0) / max(counts.sum(), 1)
-        two = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-        return np.stack([two, np.broadcast_to(one, two.shape), np.full(two.shape, 1 / len(one))])
-
-    def _learn(self, halves: np.ndarray, steps: int = 50) -> np.ndarray:
-        weights = np.full((self.buckets.max() + 1, 3), 1 / 3)
-        orders = [self._orders(halves[1 - k]) for k in (0, 1)]
-        for _ in range(steps):
-            used = np.full_like(weights, 1e-6)
-            for k in (0, 1):  # each half is held out in turn
-                parts = orders[k] * weights[self.buckets].T[:, :, None]
-                np.add.at(used, self.buckets, (parts / parts.sum(0) * halves[k]).sum(2).T)
-            weights = used / used.sum(1, keepdims=True)
-        return weights
+def _counted(slices: DataFrame, order: int) -> DataFrame:
+    """For each slice and token, the training counts of the n-grams that end there, and how many of each are in the token's own text."""
 
-    def _mixed(self, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return (self._orders(counts) * weights[self.buckets].T[:, :, None]).sum(0)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = {n: batch.column(n)[i].as_py() for n in ("held_out", "sizes", "tokens", "types", "totals")}
+                totals = np.concatenate([_unpacked(x) for x in row.pop("totals")])
+                grams, places, text, train = _texts(*row.values(), order)
+                _, same, own = np.unique((text * len(grams) + places).ravel(), return_inverse=True, return_counts=True)
+                counts = totals[places].ravel(), (own[same.ravel()].reshape(places.shape) * train).ravel()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("ids").slice(i, 1), batch.column("held_out").slice(i, 1), batch.column("sizes").slice(i, 1), *(pa.array([_packed(x)], pa.binary()) for x in counts)],
+                    ["ids", "held_out", "sizes", "counts", "own"],
+                )
 
-    def classes(self, types: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(self.hashes, types), max(len(self.hashes) - 1, 0))
-        return np.where(self.hashes[place] == types, place, len(self.hashes)) if len(self.hashes) else np.zeros(len(types), int)
+    return slices.mapInArrow(run, f"ids {slices.schema['ids'].dataType.simpleString()}, held_out array<boolean>, sizes binary, counts binary, own binary")
 
-    def share(self, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability within its class."""
-        rare = np.where(counts > 0, (1 - self.unseen) * counts / max(self.rare_tokens, 1), self.unseen)
-        return np.where(classes < len(self.hashes), 0.0, np.log10(np.maximum(rare, 1e-300)))
 
+class Model:
+    """Word probabilities from the counts of n-grams; ``weights`` has the trust in each order from 2 on, by the frequency of the context."""
 
-def _contexts(classes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
-    """The class before each token; a text begins after the end of another."""
-    before = np.roll(classes, 1)
-    before[np.cumsum(sizes) - sizes] = end
-    return before
+    def __init__(self, tokens: int, once: int):
+        self.tokens, self.weights = tokens, []
+        # Words seen once tell how often the next one is new.
+        self.unseen = (once + 0.5) / (tokens + 1)
+
+    def after(self, counts: np.ndarray, begins: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's share of what follows its context of ``n - 1`` words, and the bucket of that context's frequency."""
+        context = np.roll(counts[n - 2], 1)
+        context[begins] = counts[0][np.roll(begins, -1) - 1]  # as many texts begin as end
+        return counts[n - 1] / np.maximum(context, 1), np.log2(context + 1).astype(int)
+
+    def probabilities(self, counts: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        out = np.where(counts[0] > 0, (1 - self.unseen) * counts[0] / max(self.tokens, 1), self.unseen)
+        for n, weights in enumerate(self.weights, 2):
+            share, bucket = self.after(counts, begins, n)
+            out = weights[bucket] * share + (1 - weights[bucket]) * out
+        return out
+
+    def learn(self, seen: np.ndarray, steps: int = 200) -> None:
+        """Adds an order; ``seen`` counts tokens by context bucket and by the ratio of the order's estimate to the lower ones'."""
+        weights = np.full(len(seen), 0.5)
+        for _ in range(steps):
+            part = weights[:, None] * _RATIOS
+            weights = (part / (part + 1 - weights[:, None]) * seen).sum(1) / (seen.sum(1) + 1)
+        for k in range(1, len(seen)):
+            if not seen[k].any():
+                weights[k] = weights[k - 1]
+        self.weights.append(weights)
 
 
-def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out_col: str = "held_out", slice_bytes: int = 8 << 20) -> DataFrame:
+def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out_col: str = "held_out", order: int = 2, slice_bytes: int = 4 << 20) -> DataFrame:
     """Log10 probabilities of all texts, learned from those that are not held out.
 
-    Tokens are the words of a text, A-Z as a-z, and one end.  Returns, for each
-    row, ``id_col``, ``held_out_col``, ``n_tokens``, ``n_known`` (tokens seen in
-    training), ``train_tokens``, ``base_score`` (add-one unigrams) and ``score``
-    (the interpolated model; all words not seen in training are one word to
-    both).  Null and empty texts have only an end; a null ``held_out_col``
-    counts as false; an empty table gives an empty result.
+    Tokens are the words of a text, A-Z as a-z, and one end.  ``order`` is the
+    length of the longest n-grams, 1 to 3.  Returns, for each row, ``id_col``,
+    ``held_out_col``, ``n_tokens``, ``n_known`` (tokens seen in training),
+    ``train_tokens``, ``base_score`` (add-one unigrams) and ``score`` (the
+    interpolated model; all words not seen in training are one word to both).
+    Null and empty texts have only an end; a null ``held_out_col`` counts as
+    false; an empty table gives an empty result.
     """
+    if order not in (1, 2, 3):
+        raise ValueError("order must be 1, 2 or 3")
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{held_out_col}`"), F.lit(False)).alias("held_out"), F.col(f"`{text_col}`").cast("string").alias("text"))
     slices = stored(_slices(docs, slice_bytes), "word-slices")
-    totals = stored(_totals(slices), "word-counts")
+    totals = stored(_totals(slices, order), "gram-counts")
     tokens, distinct, once = (x or 0 for x in totals.agg(F.sum("tokens"), F.sum("distinct"), F.sum("once")).first())
     answers = totals.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("range", "totals")))["totals"].alias("totals"))
-    counted = stored(slices.drop("counts").join(answers, "slice"), "counted-slices")
+    counted = stored(_counted(slices.join(answers, "slice"), order), "counted-slices")
+    model = Model(tokens, once)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def read(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
         for batch in batches:
             for i in range(len(batch)):
-                row = {n: batch.column(n)[i].as_py() for n in ("held_out", "sizes", "tokens", "types", "totals")}
-                yield (
-                    batch.column("ids")[i].values, np.array(row["held_out"], bool), np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["tokens"], np.int32),
-                    np.frombuffer(row["types"], np.uint64), np.frombuffer(b"".join(row["totals"]), np.int64),
-                )
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, types, counts in read(batches):
-            often = (counts * CLASSES >= tokens) & (counts > 0) | (types == END)
-            yield pa.RecordBatch.from_arrays([pa.array(types[often].view(np.int64)), pa.array(counts[often])], ["word", "n"])
-
-    found = {r["word"] % 2**64: r["n"] for r in counted.mapInArrow(frequent, "word long, n long").distinct().collect()}
-    model = Model(found, tokens, distinct, once, np.zeros((0, 4), int))
-    end = int(model.classes(np.array([END]))[0])
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = len(found) + 1
-        sums = np.zeros(2 * width * width, np.int64)
-        for _, held_out, sizes, words, types, _ in read(batches):
-            classes = model.classes(types)[words]
-            half = np.repeat(np.arange(len(sizes)) % 2, sizes)
-            train = np.repeat(~held_out, sizes)
-            sums += np.bincount(((half * width + _contexts(classes, sizes, end)) * width + classes)[train], minlength=len(sums))
-        at = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (at // width // width, at // width % width, at % width, sums[at])], ["half", "before", "word", "n"])
-
-    pairs = counted.mapInArrow(neighbours, "half long, before long, word long, n long").groupBy("half", "before", "word").agg(F.sum("n")).collect()
-    model = Model(found, tokens, distinct, once, np.array(pairs, np.int64).reshape(-1, 4))
+                sizes = _unpacked(batch.column("sizes")[i].as_py())
+                yield batch.column("ids")[i].values, np.array(batch.column("held_out")[i].as_py(), bool), sizes, *(_unpacked(batch.column(c)[i].as_py()).reshape(order, -1) for c in columns)
+
+    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(64 * len(_RATIOS), np.int64)
+        for _, held_out, sizes, counts, own in read(batches, "counts", "own"):
+            others, begins = counts - own, np.cumsum(sizes) - sizes
+            share, bucket = model.after(others, begins, len(model.weights) + 2)
+            ratio = np.maximum(share, 1e-300) / model.probabilities(others, begins)
+            place = np.where(share > 0, np.clip(np.rint(4 * np.log2(ratio)) + 240, 1, len(_RATIOS) - 1), 0).astype(int)
+            seen += np.bincount((bucket * len(_RATIOS) + place)[np.repeat(~held_out, sizes)], minlength=len(seen))
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["at", "n"])
+
+    for _ in range(1, order):
+        seen = np.zeros(64 * len(_RATIOS))
+        for at, n in counted.mapInArrow(ratios, "at long, n long").groupBy("at").agg(F.sum("n")).collect():
+            seen[at] = n
+        model.learn(seen.reshape(64, -1))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, held_out, sizes, words, types, counts in read(batches):
-            classes = model.classes(types)
-            within, plain = model.share(classes, counts), np.log10((counts + 1) / (tokens + distinct + 1))
-            own, begins = classes[words], np.cumsum(sizes) - sizes
-            each = model.table[_contexts(own, sizes, end), own] + within[words]
-            summed = [np.add.reduceat(x, begins) for x in ((counts > 0)[words].astype(np.int64), plain[words], each)]
+        for ids, held_out, sizes, counts in read(batches, "counts"):
+            begins = np.cumsum(sizes) - sizes
+            each = (counts[0] > 0).astype(np.int64), np.log10((counts[0] + 1) / (tokens + distinct + 1)), np.log10(model.probabilities(counts, begins))
+            summed = [np.add.reduceat(x, begins) for x in each]
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(held_out), pa.array(sizes, pa.int64()), pa.array(summed[0]), pa.array(np.full(len(sizes), tokens, np.int64)), *map(pa.array, summed[1:])],
+                [ids, pa.array(held_out), pa.array(sizes), pa.array(summed[0]), pa.array(np.full(len(sizes), tokens, np.int64)), *map(pa.array, summed[1:])],
                 [id_col, held_out_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 

@@ -143,6 +143,16 @@ def test_base_scores_and_held_out_gain(spark):
     assert interpolated_lm.score(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_pairs_of_rare_words_count(spark, order):
+    rng = random.Random(4)
+    text = lambda shift: " ".join(f"a{k} b{(k + shift) % 500}" for k in rng.sample(range(500), 40))
+    rows = [*((i, text(0), False) for i in range(100)), (1000, text(0), True), (1001, text(1), True)]
+    found = {r["doc_id"]: r for r in interpolated_lm.score(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), order=order, slice_bytes=9000).collect()}
+    assert len(found) == 102 and found[1000]["n_known"] == found[1001]["n_known"] == 81
+    assert found[1000]["score"] > found[1001]["score"] + 40
+
+
 def test_edited_benchmark_passages_are_found(spark):
     items = [(k, prose(1000 + k, 30)) for k in range(20)]
     rng, rows = random.Random(3), []
