@@ -5,7 +5,8 @@ A random walk over a text (the CGK embedding) reads one word at each step and,
 by a coin that the word and the step decide, moves on or stays.  Two texts that
 differ by few edits give walks that mostly show the same words at the same
 steps, so a few sampled steps are a key on which an item and a window of its
-size meet.  Repeating the walk with other coins raises the recall; a bit-parallel
+size meet.  Repeating the walk with other coins raises the recall; trials with
+edited passages tell how many walks items of each length need.  A bit-parallel
 edit distance decides every meeting.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,10 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[1:])
 
 
+def _triples(words: np.ndarray) -> np.ndarray:
+    return _pairs(words)[:-1] * np.uint64(0xD6E8FEB86659FD93) + mix(words[2:])
+
+
 def closest(item: list[int], words: list[int]) -> tuple[int, int]:
     """The fewest edits that turn ``item`` into some part of ``words``, and where the first such part ends."""
     places: dict[int, int] = defaultdict(int)
@@ -52,77 +58,133 @@ def closest(item: list[int], words: list[int]) -> tuple[int, int]:
     return best, end
 
 
+def _keys(words: np.ndarray, starts: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """For each walk and start, the sampled part of the walk as one number."""
+    last = int(steps.max())
+    reach = np.zeros(len(words) + last + 3, np.int32)  # only these words can be read
+    np.add.at(reach, starts, 1)
+    np.add.at(reach, starts + last + 2, -1)
+    read = np.cumsum(reach) > 0
+    own = np.append(words, np.zeros(last + 3, np.uint64))[read]
+    after = np.append(_pairs(own), np.uint64(0))  # each word with the next one
+    walk = np.arange(len(steps), dtype=np.uint64)[:, None]
+    base = np.arange(len(steps))[:, None] * len(own)
+    at, places = base + (np.cumsum(read) - 1)[starts], []
+    for step in range(last + 1):
+        if step % 64 == 0:  # each word's coins for the next steps of each walk
+            coins = mix(own + (walk << np.uint64(32)) + np.uint64(step)).ravel()
+        places.append(at)
+        at = at + ((coins[at] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
+    shown = np.stack(places)[steps.T, np.arange(len(steps))] - base  # sampled step, walk, start
+    return mix(mix(after[shown[0]] + walk) + after[shown[1]])
+
+
+def _edited(items: np.ndarray, edits: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``items`` one after another, each with so many words replaced, dropped or followed by a new one, and where each begins."""
+    fresh = lambda n: rng.integers(0, 2**64, n, dtype=np.uint64)
+    kinds = np.full(items.shape, -1)
+    np.put_along_axis(kinds, rng.random(items.shape).argsort(1)[:, :edits], rng.integers(0, 3, (len(items), edits)), 1)
+    copies = np.where(kinds == 1, 0, np.where(kinds == 2, 2, 1))
+    words, ends = np.repeat(items.ravel(), copies.ravel()), np.cumsum(copies)
+    changed = ends[np.isin(kinds, (0, 2)).ravel()] - 1
+    words[changed] = fresh(len(changed))
+    return words, np.concatenate([[0], np.cumsum(copies.sum(1))[:-1]])
+
+
+@lru_cache(None)
+def sampled_steps(shortest: int, size: int, edits: int, recall: float) -> np.ndarray:
+    """Sampled steps of as many walks as find the share ``recall`` of passages of ``size`` words with ``edits`` edits.
+
+    No step is beyond what items of ``shortest`` words show.
+    """
+    if not 0 < recall < 1:
+        raise ValueError("recall must be between 0 and 1")
+    trials, walks = math.ceil(10 / (1 - recall)), 16
+    while True:
+        rng = np.random.default_rng(size)
+        steps = np.sort(rng.integers(0, shortest * 3 // 2, (walks, 2)), axis=1)
+        found = np.zeros(walks)
+        for part in np.array_split(np.arange(trials), trials * walks * size // 1_000_000 + 1):
+            items = rng.integers(0, 2**64, (len(part), size), dtype=np.uint64)
+            words, begins = _edited(items, edits, rng)
+            own = _keys(items.ravel(), np.arange(len(part)) * size, steps)
+            # A search walks from every word, so the neighbours of the first one count too.
+            near = [_keys(words, np.clip(begins + k, 0, len(words) - 1), steps) == own for k in (-1, 0, 1)]
+            found += np.logical_or.accumulate(np.any(near, axis=0)).sum(1)
+        if found[-1] >= recall * trials:
+            return steps[: int(np.argmax(found >= recall * trials)) + 1]
+        walks *= 2
+
+
+def steps_by_band(texts: list[str], edit_share: float, recall: float, least_words: int) -> dict[int, np.ndarray]:
+    """The sampled steps for items of each band of similar lengths."""
+    bands = defaultdict(set)
+    for n in np.diff(words_of(pa.array(texts, pa.string()), marks=True).rows).tolist():
+        if n >= max(2, least_words):
+            bands[_band(n)].add(n)
+    edits = lambda n: int(edit_share * n)
+    hardest = {band: max(sizes, key=lambda n: (edits(n) / n, n)) for band, sizes in bands.items()}
+    return {band: sampled_steps(min(bands[band]), n, edits(n), recall) for band, n in hardest.items()}
+
+
+def _band(size: int) -> int:
+    return int(math.log(size, 1.1))
+
+
 class Items:
     """Benchmark items with the keys of their sampled walks."""
 
-    def __init__(self, ids: list, texts: list[str], edit_share: float, walks: int, least_words: int):
+    def __init__(self, ids: list, texts: list[str], edit_share: float, steps_of: dict[int, np.ndarray], least_words: int):
         found = words_of(pa.array(texts, pa.string()), marks=True)
         kept = [(i, w) for i, w in ((ids[k], found.of(k)) for k in range(len(ids))) if len(w) >= max(2, least_words)]
-        self.ids, self.words, self.walks = [i for i, _ in kept], [w for _, w in kept], walks
+        self.ids, self.words = [i for i, _ in kept], [w for _, w in kept]
         self.lists = [w.tolist() for w in self.words]
         self.edits = [int(edit_share * len(w)) for w in self.words]
-        self.pairs = np.unique(np.concatenate([_pairs(w) for w in self.words])) if kept else np.zeros(0, np.uint64)
-        self.bits = max(16, int(32 * len(self.pairs)).bit_length())
-        self.seen = np.zeros(1 << self.bits, bool)
-        self.seen[self._slot(self.pairs)] = True
+        self.bits = max(16, int(32 * sum(map(len, self.words))).bit_length())
+        self.seen = np.zeros((2, 1 << self.bits), bool)
+        for w in self.words:
+            for seen, runs in zip(self.seen, (_pairs(w), _triples(w))):
+                seen[self._slot(runs)] = True
         # Items of similar length share their sampled steps, nearly all of them before the shortest one's end.
         by_length = defaultdict(list)
         for k, w in enumerate(self.words):
-            by_length[int(math.log(len(w), 1.1))].append(k)
+            by_length[_band(len(w))].append(k)
         self.bands = []
         for band, members in by_length.items():
-            shortest = min(len(self.words[k]) for k in members)
-            steps = np.sort(np.random.default_rng(band).integers(0, shortest * 3 // 2, (walks, 2)), axis=1)
-            # An edit changes at most two pairs of neighbouring words, so a passage keeps at least so many of its item's.
-            need = max(1, min(len(self.words[k]) - 1 - 2 * self.edits[k] for k in members))
+            steps = steps_of[band]
+            # An edit changes at most two pairs and three triples of neighbouring words, so a passage keeps at least so many of its item's.
+            need = max(1, min(len(self.words[k]) - 1 - 2 * self.edits[k] for k in members)), min(len(self.words[k]) - 2 - 3 * self.edits[k] for k in members)
             span = max(len(self.words[k]) + self.edits[k] for k in members)
             sizes = np.array([len(self.words[k]) for k in members])
-            keys = self._keys(np.concatenate([self.words[k] for k in members]), np.cumsum(sizes) - sizes, steps)
+            keys = _keys(np.concatenate([self.words[k] for k in members]), np.cumsum(sizes) - sizes, steps)
             table = defaultdict(set)
             for k, column in zip(members, keys.T.tolist()):
                 for key in column:
                     table[key].add(k)
             self.bands.append((span, need, steps, np.fromiter(table, np.uint64, len(table)), table))
 
-    def _slot(self, pairs: np.ndarray) -> np.ndarray:
-        return (pairs >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    def _keys(self, words: np.ndarray, starts: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        """For each walk and start, the sampled part of the walk as one number."""
-        last = int(steps.max())
-        reach = np.zeros(len(words) + last + 3, np.int32)  # only these words can be read
-        np.add.at(reach, starts, 1)
-        np.add.at(reach, starts + last + 2, -1)
-        read = np.cumsum(reach) > 0
-        own = np.append(words, np.zeros(last + 3, np.uint64))[read]
-        after = np.append(_pairs(own), np.uint64(0))  # each word with the next one
-        walk = np.arange(len(steps), dtype=np.uint64)[:, None]
-        base = np.arange(len(steps))[:, None] * len(own)
-        at, places = base + (np.cumsum(read) - 1)[starts], []
-        for step in range(last + 1):
-            if step % 64 == 0:  # each word's coins for the next steps of each walk
-                coins = mix(own + (walk << np.uint64(32)) + np.uint64(step)).ravel()
-            places.append(at)
-            at = at + ((coins[at] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
-        shown = np.stack(places)[steps.T, np.arange(len(steps))] - base  # sampled step, walk, start
-        return mix(mix(after[shown[0]] + walk) + after[shown[1]])
+    def _slot(self, runs: np.ndarray) -> np.ndarray:
+        return (runs >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def search(self, found: Words) -> list[tuple[int, int, int, int, int]]:
         """(row, item, first word, end, edits) of the best passage of each item in each text of a batch."""
         words = found.hashes
         if len(words) < 2 or not self.ids:
             return []
-        pairs = _pairs(words)
-        hit = self.seen[self._slot(pairs)]
-        hit[found.rows[(found.rows > 0) & (found.rows < len(words))] - 1] = False  # no pair spans two texts
-        total = np.concatenate([[0], np.cumsum(hit)])
+        totals = []
+        for size, seen, runs in zip((2, 3), self.seen, (_pairs(words), _triples(words))):
+            hit = np.zeros(len(words), bool)
+            hit[: len(runs)] = seen[self._slot(runs)]
+            for k in range(1, size):  # no run spans two texts
+                hit[found.rows[found.rows >= k] - k] = False
+            totals.append(np.concatenate([[0], np.cumsum(hit)]))
         met: dict[tuple[int, int], set[int]] = defaultdict(set)
         for span, need, steps, known, table in self.bands:
-            ends = np.append(total[span:], np.full(min(span, len(total)), total[-1]))[: len(pairs)]
-            starts = np.flatnonzero(ends - total[:-1] >= need)
+            ends = np.minimum(np.arange(len(words)) + span, len(words))
+            starts = np.flatnonzero(np.logical_and(*(total[ends] - total[:-1] >= least for total, least in zip(totals, need))))
             for part in np.array_split(starts, len(starts) // 2000 + 1):
                 if len(part):
-                    keys = self._keys(words, part, steps)
+                    keys = _keys(words, part, steps)
                     walk, column = np.nonzero(np.isin(keys, known))
                     rows = np.searchsorted(found.rows, part[column], side="right") - 1
                     for key, start, row in zip(keys[walk, column].tolist(), part[column].tolist(), rows.tolist()):
@@ -159,13 +221,14 @@ def _passes(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[
 
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text_col: str = "text",
-    edit_share: float = 0.2, walks: int = 16, least_words: int = 8,
+    edit_share: float = 0.2, recall: float = 0.99, least_words: int = 8,
 ) -> DataFrame:
     """Benchmark items that ``docs`` contain: one row for each document and item, none for clean documents.
 
     Returns both ids, ``first_word`` and ``end_word`` (places among the text's
     words), ``edits`` (words added, dropped or replaced, at most ``edit_share``
-    of the item's) and ``passage``, the text found.  Items of fewer than
+    of the item's) and ``passage``, the text found.  Of passages with the most
+    edits allowed, the share ``recall`` is found, of others more.  Items of fewer than
     ``least_words`` words could stand in any text and are not looked for.  Null
     and empty texts match nothing; repeated rows each give their own matches.
     A large benchmark is searched for in several passes over the documents.
@@ -176,8 +239,10 @@ def find_passages(
     source = docs.select(F.col(f"`{doc_id}`"), F.col(f"`{text_col}`"))
     out = docs.sparkSession.createDataFrame([], schema)
     for ids, texts in _passes(benchmark, item_id, text_col):
-        def run(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts) -> Iterator[pa.RecordBatch]:
-            items = Items(ids, texts, edit_share, walks, least_words)
+        steps = steps_by_band(texts, edit_share, recall, least_words)
+
+        def run(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts, steps=steps) -> Iterator[pa.RecordBatch]:
+            items = Items(ids, texts, edit_share, steps, least_words)
             for batch in (part for batch in batches for part in by_size(batch, 1)):
                 words = words_of(batch.column(1), marks=True)
                 raw, rows = utf8(batch.column(1))[0], []
@@ -197,12 +262,14 @@ def kind_of(ids: list) -> pa.DataType:
     return pa.array(ids).type if any(i is not None for i in ids) else pa.int64()
 
 
-def without_passages(docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id", text_col: str = "text", edit_share: float = 0.2, walks: int = 16, least_words: int = 8) -> DataFrame:
+def without_passages(docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id", text_col: str = "text", edit_share: float = 0.2, recall: float = 0.99, least_words: int = 8) -> DataFrame:
     """``docs`` less the rows whose text holds a benchmark item, by the measures of ``find_passages``."""
     column, schema = docs.columns.index(text_col), docs.schema
     for ids, texts in _passes(benchmark, item_id, text_col):
-        def run(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts) -> Iterator[pa.RecordBatch]:
-            items = Items(ids, texts, edit_share, walks, least_words)
+        steps = steps_by_band(texts, edit_share, recall, least_words)
+
+        def run(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts, steps=steps) -> Iterator[pa.RecordBatch]:
+            items = Items(ids, texts, edit_share, steps, least_words)
             for batch in (part for batch in batches for part in by_size(batch, column)):
                 words = words_of(batch.column(column), marks=True)
                 clean = np.ones(len(batch), bool)

@@ -168,6 +168,21 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [15, 30, 55])
+def test_heavily_edited_passages_reach_the_target_recall(spark, size):
+    rng = random.Random(size)
+    made = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    items, rows = [made(size) for _ in range(1000)], []
+    for k, item in enumerate(items):
+        passage = list(item)
+        for i in rng.sample(range(size), size // 5):
+            passage[i] = made(1)[0]
+        rows.append((k, " ".join([*made(20), *passage, *made(20)])))
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_passages(docs_of(spark, rows), benchmark).collect()}
+    assert len(found & {(k, k) for k in range(1000)}) >= 985
+
+
 def test_toxic_words_raise_the_severity(spark):
     rows = [(i, prose(i, 60) + (" awful nasty vile" * (i % 3)), i % 3) for i in range(300)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, grade int")
