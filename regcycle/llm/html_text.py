@@ -129,16 +129,20 @@ def blocks(page: str) -> list[Block]:
     return out
 
 
-def best_container(found: list[Block], most: float = 0.85) -> tuple[tuple[str, ...], int] | None:
-    """The deepest container with at least ``most`` of the running text of each one around it, and its score."""
+def best_container(found: list[Block]) -> tuple[tuple[str, ...], int] | None:
+    """The deepest container that leaves out nothing but links, and its score: its running text less its links."""
+    own: dict[tuple[str, ...], int] = defaultdict(int)
     score: dict[tuple[str, ...], int] = defaultdict(int)
     for b in found:
-        for k in range(len(b.path) + 1):
-            score[b.path[:k]] += len(b.text) - 2 * b.linked
+        own[b.path] += len(b.text) - 2 * b.linked
+    for path, n in own.items():
+        for k in range(len(path) + 1):
+            score[path[:k]] += n
+    running = {b.path for b in found if 2 * b.linked < len(b.text)}
     here: tuple[str, ...] = ()
     while inner := [p for p in score if len(p) == len(here) + 1 and p[: len(here)] == here]:
         top = max(inner, key=lambda p: (score[p], p))
-        if score[top] <= 0 or score[top] < most * score[here]:
+        if score[top] <= 0 or any(p[: len(top)] != top for p in running):
             break
         here = top
     return (here, score[here]) if score else None
@@ -187,12 +191,16 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text
 
 
 def main_text(page: str, paths: list[str]) -> str:
-    """The text at the first of ``paths`` that the page has, else at its own best container."""
+    """The text at the first of ``paths`` that the page has, else at its own best container.
+
+    A page with more text around that path, such as a lead that others lack, is
+    read at its own best container too.
+    """
     found = blocks(page)
-    around = [["/".join(b.path[:k]) for k in range(len(b.path) + 1)] for b in found]
-    present = {p for ps in around for p in ps}
-    chosen = next((p for p in paths if p in present), None)
-    if chosen is None:
-        best = best_container(found)
-        chosen = "/".join(best[0]) if best else ""
-    return "\n".join(b.text for b, ps in zip(found, around) if chosen in ps)
+    around = {path: ["/".join(path[:k]) for k in range(len(path) + 1)] for path in {b.path for b in found}}
+    best = best_container(found)
+    own = "/".join(best[0]) if best else ""
+    chosen = next((p for p in paths if any(p in ps for ps in around.values())), own)
+    if any(chosen in ps and own in ps[: ps.index(chosen)] for ps in around.values()):
+        chosen = own
+    return "\n".join(b.text for b in found if chosen in around[b.path])

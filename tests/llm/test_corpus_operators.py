@@ -199,3 +199,12 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     pages = spark.createDataFrame([(1, "https://x.example/a", page), (2, None, None), (3, "x", "")], "page_id long, url string, html string")
     found = {r["page_id"]: r["text"] for r in html_text.extract(pages).collect()}
     assert found == {1: "A & B\nFirst bold line\nSecond", 2: "", 3: ""}
+
+
+def test_title_and_lead_outside_the_body_container_stay(spark):
+    body = f"<div class=body><p>{prose(1, 300)}</p><p>{prose(2, 300)}</p></div>"
+    page = f"<html><body><div><a href=/>All stories</a></div><article>%s{body}</article></body></html>"
+    rows = [(1, page % "<h1>Title</h1><p>Lead</p>"), (2, page % ""), (3, page % "")]
+    pages = spark.createDataFrame([(i, f"https://x.example/{i}", p) for i, p in rows], "page_id long, url string, html string")
+    text = f"{prose(1, 300)}\n{prose(2, 300)}"
+    assert {r["page_id"]: r["text"] for r in html_text.extract(pages).collect()} == {1: f"Title\nLead\n{text}", 2: text, 3: text}
