@@ -80,9 +80,9 @@ def suffix_automaton(symbols: Iterable[int], alphabet: int) -> np.ndarray:
 class PhraseCounter:
     """Counts the phrases each language needs for each text of a batch."""
 
-    def __init__(self, samples: dict[str, str], max_letters: int = 40_000):
+    def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        cleaned = [letters_only(pa.array([samples[x]]))[0][:max_letters] for x in self.languages]
+        cleaned = [letters_only(pa.array([samples[x]]))[0] for x in self.languages]
         self.alphabet = np.unique(np.concatenate([np.zeros(1, np.uint32), *cleaned]))
         self.bits = [math.log2(len(x) + 2) for x in cleaned]
         tables, self.roots, states = [], [], 0

@@ -64,6 +64,12 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify(docs_of(spark, ODD), docs.limit(0)).collect()} == {"und"}
 
 
+def test_language_samples_are_read_to_their_end():
+    end = "".join(random.Random(8).choices("abcdefghij", k=400))
+    counter = language_id.PhraseCounter({"aa": "".join(random.Random(9).choices("abcdefghij", k=49_000)) + end})
+    assert counter.count(pa.array([end]))[0].tolist() == [[1]]
+
+
 def groups_by_comparing_all(rows, size, percent):
     sets = []
     for _, text in rows:
