@@ -34,14 +34,14 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 class OrdinalModel:
-    """Word weights and ordered thresholds, fitted to graded texts by gradient steps on their likelihood."""
+    """Word weights and ordered thresholds, fitted to graded texts by gradient steps on their likelihood; ``copies`` says how often each text stands."""
 
-    def __init__(self, rows: np.ndarray, slots: np.ndarray, grades: np.ndarray, least_texts: int = 5, penalty: float = 3e-4, steps: int = 150):
+    def __init__(self, rows: np.ndarray, slots: np.ndarray, grades: np.ndarray, copies: np.ndarray, least_texts: int = 5, penalty: float = 3e-4, steps: int = 150):
         self.weights, top = np.zeros(1 << _BITS), int(grades.max())
         # A word in few texts says nothing about others.
-        kept = np.bincount(slots, minlength=1 << _BITS)[slots] >= least_texts
+        kept = np.bincount(slots, copies[rows], 1 << _BITS)[slots] >= least_texts
         rows, (used, slots) = rows[kept], np.unique(slots[kept], return_inverse=True)
-        below = np.cumsum(np.bincount(grades, minlength=top + 1))[:-1] / len(grades)
+        below = np.cumsum(np.bincount(grades, copies, top + 1))[:-1] / copies.sum()
         below = np.clip(below, 1e-4, 1 - 1e-4)
         first = np.log(below / (1 - below))
         # The first threshold, then the logarithms of the gaps, which keep the thresholds in order.
@@ -53,9 +53,9 @@ class OrdinalModel:
             place = np.bincount(rows, w[slots], len(grades))
             high, low = _logistic(edges[grades + 1] - place), _logistic(edges[grades] - place)
             share = np.maximum(high - low, 1e-12)
-            up, down = high * (1 - high) / share, low * (1 - low) / share
+            up, down = copies * high * (1 - high) / share, copies * low * (1 - low) / share
             by_edge = np.bincount(grades, -up, top + 1)[:top] + np.bincount(grades, down, top + 1)[1:]
-            slope = np.concatenate([np.bincount(slots, (up - down)[rows], len(used)), [by_edge.sum()], gaps * np.cumsum(by_edge[::-1])[::-1][1:]]) / len(grades)
+            slope = np.concatenate([np.bincount(slots, (up - down)[rows], len(used)), [by_edge.sum()], gaps * np.cumsum(by_edge[::-1])[::-1][1:]]) / copies.sum()
             slope[: len(used)] += penalty * w
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
             x = x - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
@@ -76,8 +76,8 @@ def grade(
     """``docs`` plus ``severity`` and ``toxic``.
 
     ``labelled`` holds texts with grades 0, 1, 2 and so on; about
-    ``sample_rows`` of them at most, picked by the hash of the text, fit the
-    model, and whole texts are graded.  ``severity`` is the expected grade;
+    ``sample_rows`` different ones at most, picked by the hash of the text, fit
+    the model, each with the weight of all its copies, and whole texts are graded.  ``severity`` is the expected grade;
     ``toxic`` tells whether a grade above 0 has a probability of ``toxic_from``
     or more.  Texts that are null or have no word have severity 0, as have all
     if no grade above 0 is labelled.  Input columns named like a result are
@@ -85,21 +85,21 @@ def grade(
     """
     docs = docs.drop("severity", "toxic")
     labelled = labelled.select(F.col(f"`{grade_col}`").cast("int").alias("grade"), F.col(f"`{text_col}`").alias("text")).where("text is not null and grade >= 0")
-    rows = labelled.count()
+    rows = labelled.select("grade", F.xxhash64("text")).distinct().count()
     parts = 1_000_000
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < int(parts * min(1.0, sample_rows / max(rows, 1))) + 1)
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < int(parts * min(1.0, sample_rows / max(rows, 1))) + 1).groupBy("grade", "text").count()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for batch in batches for part in by_size(batch, 1)):
             row, slots = features(batch.column(1))
             own = np.split(slots.astype(np.int32), np.searchsorted(row, np.arange(1, len(batch))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in own], pa.binary())], ["grade", "slots"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in own], pa.binary()), batch.column(2)], ["grade", "slots", "copies"])
 
-    found = sorted((r["grade"], bytes(r["slots"])) for r in sample.mapInArrow(read, "grade int, slots binary").collect())
+    found = sorted((r["grade"], bytes(r["slots"]), r["copies"]) for r in sample.mapInArrow(read, "grade int, slots binary, copies long").collect())
     if not found or not found[-1][0]:
         return docs.withColumns({"severity": F.lit(0.0), "toxic": F.lit(False)})
-    slots = [np.frombuffer(x, np.int32) for _, x in found]
-    model = OrdinalModel(np.repeat(np.arange(len(slots)), [len(x) for x in slots]), np.concatenate(slots), np.array([g for g, _ in found]))
+    slots = [np.frombuffer(x, np.int32) for _, x, _ in found]
+    model = OrdinalModel(np.repeat(np.arange(len(slots)), [len(x) for x in slots]), np.concatenate(slots), np.array([g for g, _, _ in found]), np.array([n for _, _, n in found]))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 2 MB, whatever the corpus
     column, names = docs.columns.index(text_col), [*docs.columns, "severity", "toxic"]
 

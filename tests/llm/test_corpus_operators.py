@@ -197,6 +197,13 @@ def test_toxic_words_raise_the_severity(spark):
     assert found[2]["toxic"] and not found[1]["toxic"] and found[3]["severity"] == 0 < found[1]["severity"] < found[2]["severity"]
 
 
+def test_copies_weigh_as_much_as_repeated_texts():
+    texts, grades, copies = [prose(i, 40) + " awful" * (i % 2) for i in range(40)], np.arange(40) % 2, np.arange(40) % 7 + 1
+    fit = lambda t, g, n: toxicity.OrdinalModel(*toxicity.features(pa.array(t)), g, n)
+    once, repeated = fit(texts, grades, copies), fit(np.repeat(texts, copies).tolist(), np.repeat(grades, copies), np.ones(copies.sum()))
+    assert np.allclose(once.weights, repeated.weights, atol=1e-4) and np.allclose(once.thresholds, repeated.thresholds, atol=1e-4)
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = (
         '<html><head><title>T</title><style>p{}</style></head><body><nav><a href="/">Home</a></nav><div class="cookie-notice">Accept</div>'
