@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regcycle.llm import byte_bpe, decontamination, html_text, interpolated_lm, language_id, near_duplicates, quality_rules, token_counts, token_files, toxicity
+from regcycle.llm import byte_bpe, chosen_path, decontamination, html_text, interpolated_lm, language_id, near_duplicates, quality_rules, token_counts, token_files, toxicity
 from regcycle.session import fresh_path
 
 
@@ -103,3 +103,8 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document under the unigram reading of the vocabulary."""
     return token_counts.count_tokens(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_path()).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their two-word shingles, and which document of each stays."""
+    return chosen_path.near_duplicates(table(spark, data_dir, "documents"), shingle_words=2, percent=80)
