@@ -140,7 +140,7 @@ def near_duplicates(
         sized = members.join(members.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key")
         # A node too large for one task is dealt to several, and branches again below.
         part = F.xxhash64("key", F.pmod(F.xxhash64("no", "key"), F.ceil(F.col("members") / most_members)))
-        links.append(stored(close_links(sized.withColumn("key", F.when(F.col("members") > most_members, part).otherwise(F.col("key"))), close), "close-links"))
+        links.append(close_links(sized.withColumn("key", F.when(F.col("members") > most_members, part).otherwise(F.col("key"))).drop("members"), close, 2 * most_members))
         large = stored(sized.where(F.col("members") > most_members).select("key", "no", "n"), "large-nodes")
         if large.isEmpty():
             break

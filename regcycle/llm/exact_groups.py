@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regcycle.llm.components import components
@@ -73,7 +73,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Itera
         yield pa.Table.from_batches(waiting)
 
 
-def close_links(meetings: DataFrame, close: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def close_links(meetings: DataFrame, close: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray], most_members: int = MOST_MEMBERS) -> DataFrame:
     """Links (a, b) that hold together the close members of each meeting.
 
     ``meetings`` has one row per member: ``key``, ``no``, ``n`` (size of its
@@ -86,12 +86,12 @@ def close_links(meetings: DataFrame, close: Callable[[np.ndarray, np.ndarray, np
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
-            key, no, n = (table.column(i).to_numpy() for i in range(3))
-            sketches = table.column(3).combine_chunks()
+            key, no, part_of, n = (table.column(i).to_numpy() for i in range(4))
+            sketches = table.column(4).combine_chunks()
             at = np.frombuffer(sketches.buffers()[1], np.int32)[sketches.offset : sketches.offset + len(key) + 1] // 4
             data = np.frombuffer(sketches.buffers()[2] or b"", np.uint8)
             data = data[: len(data) // 4 * 4].view(np.uint32)
-            forest, found = Forest(np.arange(len(key))), []
+            forest, found = Forest(np.unique(np.stack([key, part_of]), axis=1, return_inverse=True)[1].reshape(-1)), []
             first = np.arange(len(key) - 1)
             for step in range(1, len(key)):
                 first = first[first + step < len(key)]
@@ -109,8 +109,11 @@ def close_links(meetings: DataFrame, close: Callable[[np.ndarray, np.ndarray, np
             links = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
-    dealt = meetings.select("key", "no", "n", "sketch").repartition("key").sortWithinPartitions("key", "no")
-    return dealt.mapInArrow(run, "a long, b long").distinct()
+    def compare(members: DataFrame) -> DataFrame:
+        dealt = members.select("task", "no", "part_of", "n", "sketch").repartition("task").sortWithinPartitions("task", "no")
+        return stored(dealt.mapInArrow(run, "a long, b long").distinct(), "close-links")
+
+    return _linked(meetings.withColumnRenamed("key", "group"), compare, most_members, None)
 
 
 def _links_of_sets(table: pa.Table, percent: int) -> pa.RecordBatch:
@@ -162,8 +165,8 @@ def _compared(members: DataFrame, docs: DataFrame, shingle_words: int, percent:
             for begin, end in zip(cuts, cuts[1:]):
                 yield _links_of_sets(table.slice(begin, end - begin), percent)
 
-    # Written first, so that Spark knows how few texts are wanted and need not move all of them.
-    wanted = stored(members.select("task", "no", "part_of", "first", "print"), "wanted")
+    # What is wanted grows with the corpus, so it is not broadcast, however small it is now.
+    wanted = members.select("task", "no", "part_of", "first", "print").hint("merge")
     sets = docs.join(wanted, docs["id"].eqNullSafe(wanted["first"])).select("task", "no", "part_of", "print", "text").mapInArrow(read, "task long, no long, part_of long, own binary")
     return stored(sets.repartition("task").dropDuplicates(["task", "no"]).sortWithinPartitions("task").mapInArrow(compare, "a long, b long"), "similar-links")
 
@@ -174,30 +177,28 @@ def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.drop("part_of").join(parts, members["no"] == parts["node"], "left").withColumn("part_of", F.coalesce("component", "no")).drop("node", "component")
 
 
-def similar_links(
-    links: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int, most_members: int = MOST_MEMBERS, most_shingles: int = MOST_SHINGLES
-) -> DataFrame:
-    """Links (a, b) between similar texts, enough to connect all that are similar within the groups that ``links`` form.
+def _linked(members: DataFrame, compare: Callable[[DataFrame], DataFrame], most_members: int, most_shingles: int | None) -> DataFrame:
+    """What ``compare`` finds within each ``group`` of ``members``, enough links to connect all that it can.
 
-    ``classes`` has ``no``, ``n`` (shingles), ``print`` (their digest) and ``first``, an
-    id in ``docs`` (``id``, ``text``), of every text.  A group that fits one task
-    is compared there.  A larger one is dealt to several tasks, twice by
-    different rules, which connects nearly all of it; what then stands outside
-    its largest part is compared with every member.
+    ``compare`` takes members with a ``task`` and the ``part_of`` the group they
+    are known to belong to, and compares the parts within each task.  A group
+    that fits one task is compared there.  A larger one is dealt to several
+    tasks, twice by different rules, which connects nearly all of it; what
+    then stands outside its largest part is compared with every member.
     """
-    tasks_for = lambda count, size: F.greatest(F.ceil(count / most_members), F.ceil(size / most_shingles)).cast("int")
-    task = lambda *by: F.xxhash64("group", *by).alias("task")
-    shown = ["no", "part_of", "first", "print"]
-    groups = components(links)
-    members = groups.join(classes.select("no", "n", "first", "print"), groups["node"] == F.col("no")).withColumnRenamed("component", "group").drop("node").withColumn("part_of", F.col("no"))
-    room = members.groupBy("group").agg(tasks_for(F.count("*"), F.sum("n")).alias("tasks"))
-    dealt = stored(members.join(room, "group"), "members")
-    found = _compared(dealt.select(task(F.pmod(F.xxhash64("no"), "tasks")), *shown), docs, shingle_words, percent)
+
+    def tasks_for(count: Column, size: Column) -> Column:
+        by_count = F.ceil(count / most_members)
+        return (F.greatest(by_count, F.ceil(size / most_shingles)) if most_shingles else by_count).cast("int")
+
+    task = lambda *by: F.xxhash64("group", *by)
+    room = members.groupBy("group").agg(F.count("*").alias("members"), tasks_for(F.count("*"), F.sum("n")).alias("tasks")).where("members > 1").drop("members")
+    dealt = stored(members.join(room, "group").withColumn("part_of", F.col("no")), "members")
+    found = compare(dealt.withColumn("task", task(F.pmod(F.xxhash64("no"), "tasks"))))
     large = stored(dealt.where("tasks > 1"), "large-groups")
     if large.isEmpty():
         return found
-    again = _labelled(large, found)
-    found = found.unionByName(_compared(again.select(task(F.pmod(F.xxhash64("no", F.lit(1)), "tasks"), F.lit(1)), *shown), docs, shingle_words, percent))
+    found = found.unionByName(compare(_labelled(large, found).withColumn("task", task(F.pmod(F.xxhash64("no", F.lit(1)), "tasks"), F.lit(1)))))
     parts = stored(_labelled(large, found), "parts")
     main = parts.groupBy("group", "part_of").count().groupBy("group").agg(F.max_by("part_of", F.struct("count", "part_of")).alias("main"))
     apart = parts.join(main, "group").withColumn("outside", F.col("part_of") != F.col("main"))
@@ -209,7 +210,20 @@ def similar_links(
     shared = apart.join(split.where("rows > 0"), "group").withColumn("row", F.pmod(F.xxhash64("no", F.lit(2)), "rows")).withColumn("column", F.pmod(F.xxhash64("no", F.lit(3)), "columns"))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n).cast("long") - 1))
     last = shared.where("outside").withColumn("column", every("columns")).unionByName(shared.withColumn("row", every("rows")))
-    return found.unionByName(_compared(last.select(task("row", "column", F.lit(2)), *shown).distinct(), docs, shingle_words, percent))
+    return found.unionByName(compare(last.withColumn("task", task("row", "column", F.lit(2))).dropDuplicates(["task", "no"])))
+
+
+def similar_links(
+    links: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int, most_members: int = MOST_MEMBERS, most_shingles: int = MOST_SHINGLES
+) -> DataFrame:
+    """Links (a, b) between similar texts, enough to connect all that are similar within the groups that ``links`` form.
+
+    ``classes`` has ``no``, ``n`` (shingles), ``print`` (their digest) and ``first``, an
+    id in ``docs`` (``id``, ``text``), of every text.
+    """
+    groups = components(links)
+    members = groups.join(classes.select("no", "n", "first", "print"), groups["node"] == F.col("no")).withColumnRenamed("component", "group").drop("node")
+    return _linked(members, lambda dealt: _compared(dealt, docs, shingle_words, percent), most_members, most_shingles)
 
 
 def group_labels(classes: DataFrame, links: DataFrame) -> DataFrame:

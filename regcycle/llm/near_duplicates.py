@@ -6,7 +6,7 @@ sets have shingles that only one of them holds.  Sets that are similar enough
 differ in at most ``d`` shingles, so if a sketch is cut into ``d + k`` blocks,
 some ``k`` blocks are equal in both.  Documents meet on those blocks, within
 bands of similar size; bit counts then rule out most false meetings, and the
-shingles themselves decide the rest.
+shingles themselves decide within the groups that are left.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, combinations
+from itertools import combinations
 from math import comb
 
 import numpy as np
@@ -23,14 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regcycle.llm.components import components
+from regcycle.llm.exact_groups import close_links, group_labels, similar_links
 from regcycle.llm.tables import free_name, stored
 from regcycle.llm.words import by_size, mix, shingles, words_of
 
 _MOST_KEYS = 48
 _FLIPS = np.uint64(2**32 - 1)
-#: Meetings of more members are compared in parts, not pair by pair.
-CROWD = 32
 
 
 @dataclass(frozen=True)
@@ -170,97 +168,15 @@ def _meetings(classes: DataFrame, bands: Bands) -> DataFrame:
     return classes.select("no", "n", "sketch").mapInArrow(run, "key long, no long, n long")
 
 
-def _close_sketches(pairs: DataFrame, classes: DataFrame, bands: Bands) -> DataFrame:
-    """Pairs whose sketches differ in no more bits than similar sets can."""
+def _own_sketches(met: DataFrame, bands: Bands) -> DataFrame:
+    """Members of meetings with the one of their shortened sketches that is meant for the meeting's band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for n, x, m, y in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
-                band = band_of(max(n, m))
-                near = min(n, m) * 100 >= max(n, m) * bands.percent
-                keep.append(near and int(np.bitwise_count(_short_blocks(x, n, band, bands) ^ _short_blocks(y, m, band, bands)).sum()) <= bands.differ(n, m))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            own = [_short_blocks(data, n, key & 255, bands).tobytes() for key, n, data in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(own, pa.binary())], ["key", "no", "n", "sketch"])
 
-    side = lambda x: classes.select(F.col("no").alias(x), F.col("n").alias(f"n_{x}"), F.col("short").alias(f"short_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "short_a", "n_b", "short_b").mapInArrow(run, "a long, b long")
-
-
-def _close_in_crowds(members: DataFrame, classes: DataFrame, bands: Bands, crowd: int) -> DataFrame:
-    """Pairs with close sketches and different groups, out of meetings of any size.
-
-    A meeting is dealt into parts of about ``crowd`` members, and each two
-    parts are compared in a task of their own; only close pairs leave it.
-    """
-    parts = F.ceil(F.col("members") / crowd).cast("int")
-    part = F.pmod(F.xxhash64("no"), F.col("parts")).cast("int")
-    dealt = (
-        members.join(classes.select("no", "short"), "no").withColumn("parts", parts).withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "no", "group", "n", "short")
-        .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    )
-
-    def compare(rows: pa.Table) -> tuple[list[int], list[int]]:
-        band = rows["key"][0].as_py() & 255
-        no, n, group, part = (rows[x].to_numpy() for x in ("no", "n", "group", "part"))
-        blocks = np.stack([_short_blocks(data, size, band, bands) for data, size in zip(rows["short"].to_pylist(), n.tolist())])
-        most = (100 - bands.percent) * (n[:, None] + n[None, :]) // (100 + bands.percent)
-        found: tuple[list[int], list[int]] = ([], [])
-        within = rows["low"][0].as_py() == rows["high"][0].as_py()
-        for i in range(len(no)):
-            j = np.flatnonzero((group != group[i]) & (no > no[i]) & (within | (part != part[i])))
-            j = j[np.bitwise_count(blocks[j] ^ blocks[i]).sum(1, dtype=np.int64) <= most[i, j]]
-            found[0].extend([int(no[i])] * len(j))
-            found[1].extend(no[j].tolist())
-        return found
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                rest = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-            if rest is None or not len(rest):
-                continue
-            task = np.stack([rest[x].to_numpy() for x in ("key", "low", "high")])
-            cuts = [0, *(np.flatnonzero((task[:, 1:] != task[:, :-1]).any(0)) + 1).tolist(), *([len(rest)] if batch is None else [])]
-            for begin, end in zip(cuts, cuts[1:]):
-                a, b = compare(rest.slice(begin, end - begin))
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-            rest = rest.slice(cuts[-1])
-
-    return dealt.mapInArrow(run, "a long, b long").distinct()
-
-
-def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, bands: Bands) -> DataFrame:
-    """Pairs of classes whose sets are similar, by the shingles of one document of each."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for batch in batches for part in by_size(batch, 1)):
-            words = words_of(batch.column(1))
-            own = [shingles(words.of(i), size).tobytes() for i in range(len(batch))]
-            prints = [hashlib.blake2b(x, digest_size=16).digest() for x in own]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.binary()), pa.array(own, pa.binary())], ["no", "print", "own"])
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([a, b])
-                both.sort(kind="stable")  # two runs in order: one merge
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= bands.percent * (len(a) + len(b) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    needed = pairs.select(F.col("a").alias("no")).union(pairs.select(F.col("b").alias("no"))).distinct()
-    # Written first, so that Spark knows how few documents are wanted and need not move the texts of all.
-    wanted = stored(classes.select("no", "first").join(needed, "no"), "wanted")
-    texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["first"])).select("no", "text")
-    read = texts.mapInArrow(sets, "no long, print binary, own binary")
-    found = stored(read.join(classes.select("no", "print"), ["no", "print"]).dropDuplicates(["no"]), "shingle-sets")
-    side = lambda x: found.select(F.col("no").alias(x), F.col("own").alias(f"own_{x}"))
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "own_a", "own_b").mapInArrow(decide, "a long, b long"), "similar-pairs")
+    return met.select("key", "no", "n", "short").mapInArrow(run, "key long, no long, n long, sketch binary")
 
 
 def near_duplicates(
@@ -288,32 +204,15 @@ def near_duplicates(
         .withColumn("no", F.monotonically_increasing_id()),
         "classes",
     )
-    meeting = Window.partitionBy("key")
-    met = stored(
-        _meetings(classes, bands).withColumn("hub", F.min(F.struct("no", "n")).over(meeting)).withColumn("members", F.count("*").over(meeting)).where("members > 1"),
-        "meetings",
-    )
-    # First each class against one of its meeting: that joins most groups without pairing their members.
-    alike = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent  # else the sizes alone rule it out
-    stars = met.where("no <> hub.no").where(alike("n", "hub.n")).select(F.col("hub.no").alias("a"), F.col("no").alias("b")).distinct()
-    first = _similar(stored(_close_sketches(stars, classes, bands), "close-pairs"), classes, docs, shingle_words, bands)
-    joined = components(first)
-    # Then, where a meeting still has several groups, every pair of members from different ones.
-    grouped = met.join(joined, met["no"] == joined["node"], "left").select("key", "no", "n", "members", F.coalesce("component", "no").alias("group"))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    members = stored(grouped.join(mixed, "key"), "mixed-meetings")
-    few, many = members.where(F.col("members") <= CROWD), members.where(F.col("members") > CROWD)
-    other = few.select("key", F.col("no").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-    pairs = few.join(other, "key").where("group <> other and no < b").where(alike("n", "m")).select(F.col("no").alias("a"), "b").distinct()
-    close = _close_sketches(pairs, classes, bands).union(_close_in_crowds(many, classes, bands, 8 * CROWD)).distinct()
-    second = _similar(stored(close, "close-pairs"), classes, docs, shingle_words, bands)
-    groups = components(first.unionByName(second))
-    named = classes.join(groups, classes["no"] == groups["node"], "left").select("print", "first", "docs", F.coalesce("component", "no").alias("group"), F.col("component").isNotNull().alias("linked"))
-    linked = named.where("linked").groupBy("group").agg(F.min("first").alias("component_id"))
-    labels = (
-        named.where("linked").join(linked, "group").select("print", "component_id")
-        .unionByName(named.where("not linked and docs > 1").select("print", F.col("first").alias("component_id")))
-    )
+    met = _meetings(classes, bands).withColumn("members", F.count("*").over(Window.partitionBy("key"))).where("members > 1")
+    short = classes.select("no", "short").hint("merge")
+
+    def close(x: np.ndarray, n: np.ndarray, y: np.ndarray, m: np.ndarray) -> np.ndarray:
+        fits = np.minimum(n, m) * 100 >= np.maximum(n, m) * percent
+        return fits & (np.bitwise_count(x ^ y).sum(1, dtype=np.int64) <= bands.differ(n, m))
+
+    links = close_links(_own_sketches(stored(met.select("key", "no", "n"), "meetings").join(short, "no"), bands), close)
+    labels = group_labels(classes, similar_links(links, classes, docs, shingle_words, percent))
     return prints.join(labels, "print", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
