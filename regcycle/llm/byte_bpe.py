@@ -73,6 +73,10 @@ class PairTable:
         return out
 
 
+#: How white space beyond ASCII begins in UTF-8; few texts have any of it.
+_ODD_SPACE_BYTES = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80")
+
+
 class ByteBpe:
     """The tokenizer of a ``tokenizers`` JSON file of kind byte-level BPE."""
 
@@ -93,6 +97,9 @@ class ByteBpe:
         for token in map(self.tokens.__getitem__, vocab.values()):
             for a, b in zip(token, token[1:]):
                 self.inside[a << 8 | b] = True
+        none = np.zeros(0, np.int64)
+        #: Words of the texts encoded last: hashes in order, where their ids begin, how many there are, and the ids.
+        self._last = none.astype(np.uint64), none, none, none.astype(np.int32)
         self._split = regex.compile(PRE_TOKENS)
         self._specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
 
@@ -169,24 +176,39 @@ class ByteBpe:
         begins = np.sort(np.concatenate([at[:-1][np.diff(at) > 0], single]))
         sizes = np.diff(begins, append=len(raw))
         alone = edge[begins] | edge[begins + sizes]
-        inner = np.flatnonzero(~alone)
-        _, first, same = np.unique(span_hashes(raw, begins[inner], begins[inner] + sizes[inner]), return_index=True, return_inverse=True)
+        inner, outer = np.flatnonzero(~alone), np.flatnonzero(alone)
+        hashes = span_hashes(raw, begins, begins + sizes)
+        words, first, same = np.unique(hashes[inner], return_index=True, return_inverse=True)
+        _, own, same_own = np.unique(hashes[outer], return_index=True, return_inverse=True)
         part = np.empty(len(begins), np.int64)
-        part[inner], part[alone] = same, len(first) + np.arange(alone.sum())
-        chosen = np.concatenate([inner[first], np.flatnonzero(alone)])
+        part[inner], part[outer] = same, len(first) + same_own
+        # Most running words stood among the texts before; their ids are at hand.
+        known, known_from, known_count, known_ids = self._last
+        at_known = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
+        hit = known[at_known] == words if len(known) else np.zeros(len(words), bool)
+        chosen = np.concatenate([inner[first[~hit]], outer[own]])
         data = raw[gather(begins[chosen], sizes[chosen])]
         starts = np.cumsum(sizes[chosen]) - sizes[chosen]
-        shared = int(sizes[inner[first]].sum())
+        shared = int(sizes[inner[first[~hit]]].sum())
         tokens = [self.pre_tokens(data[:shared])] if shared else []
-        tokens += [a + self.pre_tokens(data[a : a + n]) for a, n in zip(starts[len(first) :].tolist(), sizes[alone].tolist())]
-        ids, place = self._merge(data, np.concatenate(tokens))
+        tokens += [a + self.pre_tokens(data[a : a + n]) for a, n in zip(starts[len(chosen) - len(own) :].tolist(), sizes[outer[own]].tolist())]
+        ids, place = self._merge(data, np.concatenate(tokens)) if tokens else (known_ids[:0], starts)
         bounds = np.append(np.searchsorted(place, starts), len(ids))
-        counts = np.diff(bounds)[part]
+        pool, fresh = np.concatenate([known_ids, ids]), np.append(~hit, np.ones(len(own), bool))
+        begin, count = np.empty(len(fresh), np.int64), np.empty(len(fresh), np.int64)
+        begin[fresh], count[fresh] = len(known_ids) + bounds[:-1], np.diff(bounds)
+        begin[~fresh], count[~fresh] = known_from[at_known[hit]], known_count[at_known[hit]]
+        kept = count[: len(words)]
+        self._last = words, np.cumsum(kept) - kept, kept, pool[gather(begin[: len(words)], kept)]
+        counts = count[part]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        return ids[gather(bounds[part], counts)], ends[np.searchsorted(begins, at)]
+        return pool[gather(begin[part], counts)], ends[np.searchsorted(begins, at)]
 
     def _odd_space(self, raw: np.ndarray) -> bool:
-        return regex.search(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]", raw.tobytes().decode()) is not None
+        data = raw.tobytes()
+        if not any(x in data for x in _ODD_SPACE_BYTES):
+            return False
+        return regex.search(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]", data.decode()) is not None
 
     def _has_special(self, texts: pa.Array) -> bool:
         raw, _ = utf8(texts)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regcycle.llm import byte_bpe, chosen_path, decontamination, html_text, interpolated_lm, language_id, near_duplicates, quality_rules, token_counts, token_files, toxicity
+from regcycle.llm.tables import stored
 from regcycle.session import fresh_path
 
 
@@ -73,8 +74,8 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the token files of all documents, reads them back, and returns where each document lies."""
     path = fresh_path(spark, "tokens")
     token_files.write_tokens(table(spark, data_dir, "documents"), path, tokenizer_path(), end_id=2)
-    summed = token_files.with_checksums(token_files.read_tokens(spark, path))
-    return token_files.document_starts(summed).select("doc_id", "start", F.col("n_tokens").cast("long"), "ids_crc32")
+    tokens = token_files.read_tokens(spark, path)
+    return token_files.document_starts(token_files.with_checksums(tokens), tokens).select("doc_id", "start", F.col("n_tokens").cast("long"), "ids_crc32")
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +95,15 @@ def corpus_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected severity of every document: 0 is harmless, 1 toxic, 2 toxic and of low quality."""
+    """Expected severity of every document.
+
+    The labels say only whether a text is toxic and whether its quality is
+    low; toxic texts of low quality stand in for the highest grade.
+    """
     docs, labels = table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "labels")
     grades = labels.where("toxic is not null").select("doc_id", F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1).alias("grade"))
-    return toxicity.grade(docs, docs.join(grades, "doc_id")).drop("text")
+    labelled = stored(docs.join(F.broadcast(toxicity.some_labels(grades)), "doc_id"), "graded-texts")
+    return toxicity.grade(docs, labelled).drop("text")
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

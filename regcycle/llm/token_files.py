@@ -48,14 +48,16 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def document_starts(tokens: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def document_starts(tokens: DataFrame, lengths: DataFrame | None = None, id_col: str = "doc_id") -> DataFrame:
     """``tokens`` without its ids, plus ``start``: the ids of all documents before each one.
 
-    Each file is summed by itself; only one total for each file is compared with the others.
+    Each file is summed by itself; only one total for each file is compared
+    with the others.  Totals come from ``lengths``, the same rows with no more
+    than ``part`` and ``n_tokens``, if ``tokens`` is costly to read twice.
     """
     kept = tokens.drop("ids")
     before = Window.partitionBy("part").orderBy(id_col, "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
-    totals = tokens.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    totals = (tokens if lengths is None else lengths).groupBy("part").agg(F.sum("n_tokens").alias("total"))
     earlier = totals.withColumn("skipped", F.coalesce(F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return kept.join(F.broadcast(earlier.select("part", "skipped")), "part").withColumn(
         "start", F.col("skipped") + F.coalesce(F.sum("n_tokens").over(before), F.lit(0))

@@ -70,6 +70,12 @@ class OrdinalModel:
         return _logistic(place[:, None] - self.thresholds[None, :]) * some[:, None]
 
 
+def some_labels(labels: DataFrame, most_rows: int = 12_000, id_col: str = "doc_id") -> DataFrame:
+    """About ``most_rows`` rows of ``labels`` at most, picked by the hash of ``id_col``: enough to fit, and few enough to send to every task."""
+    share = most_rows / max(labels.count(), 1)
+    return labels.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(1_000_000 * min(1.0, share)))
+
+
 def grade(
     docs: DataFrame, labelled: DataFrame, text_col: str = "text", grade_col: str = "grade", sample_rows: int = 8_000, toxic_from: float = 0.5
 ) -> DataFrame:

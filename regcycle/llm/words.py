@@ -121,7 +121,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(mix(out))
 
 
-def by_size(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20):
+def by_size(batch: pa.RecordBatch, column: int, most_bytes: int = 2 << 20):
     """Slices of ``batch`` whose texts hold about ``most_bytes``; a longer text is a slice of its own."""
     _, at = utf8(batch.column(column))
     begin = 0
