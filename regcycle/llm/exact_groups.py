@@ -73,12 +73,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Itera
         yield pa.Table.from_batches(waiting)
 
 
-def close_links(meetings: DataFrame, close: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray], most_members: int = MOST_MEMBERS) -> DataFrame:
+def close_links(
+    meetings: DataFrame, close: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+    most_members: int = MOST_MEMBERS, attach: Callable[[DataFrame], DataFrame] = lambda members: members,
+) -> DataFrame:
     """Links (a, b) that hold together the close members of each meeting.
 
     ``meetings`` has one row per member: ``key``, ``no``, ``n`` (size of its
     set) and ``sketch``, 32-bit numbers as bytes, equally many within a
-    meeting.  ``close(x, n, y, m)`` tells which sketches ``x`` and ``y`` (one a
+    meeting.  ``attach`` may add the sketches later, by ``group`` (the key) and ``no``.  ``close(x, n, y, m)`` tells which sketches ``x`` and ``y`` (one a
     row) of sets of sizes ``n`` and ``m`` are close.  Members that others
     already connect are not compared again, so copies by the thousand make
     as many links, not as many as there are pairs.
@@ -110,7 +113,7 @@ def close_links(meetings: DataFrame, close: Callable[[np.ndarray, np.ndarray, np
             yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
     def compare(members: DataFrame) -> DataFrame:
-        dealt = members.select("task", "no", "part_of", "n", "sketch").repartition("task").sortWithinPartitions("task", "no")
+        dealt = attach(members).select("task", "no", "part_of", "n", "sketch").repartition("task").sortWithinPartitions("task", "no")
         return stored(dealt.mapInArrow(run, "a long, b long").distinct(), "close-links")
 
     return _linked(meetings.withColumnRenamed("key", "group"), compare, most_members, None)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regcycle.llm.components import components
 from regcycle.llm.exact_groups import close_links, group_labels, similar_links
 from regcycle.llm.tables import free_name, stored
 from regcycle.llm.words import by_size, mix, shingles, words_of
@@ -168,15 +169,23 @@ def _meetings(classes: DataFrame, bands: Bands) -> DataFrame:
     return classes.select("no", "n", "sketch").mapInArrow(run, "key long, no long, n long")
 
 
-def _own_sketches(met: DataFrame, bands: Bands) -> DataFrame:
+def _own_sketches(members: DataFrame, bands: Bands) -> DataFrame:
     """Members of meetings with the one of their shortened sketches that is meant for the meeting's band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [_short_blocks(data, n, key & 255, bands).tobytes() for key, n, data in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(own, pa.binary())], ["key", "no", "n", "sketch"])
+            own = [_short_blocks(data, n, key & 255, bands).tobytes() for key, n, data in zip(*(batch.column(i).to_pylist() for i in (4, 3, 5)))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(own, pa.binary())], ["task", "no", "part_of", "n", "sketch"])
 
-    return met.select("key", "no", "n", "short").mapInArrow(run, "key long, no long, n long, sketch binary")
+    return members.select("task", "no", "part_of", "n", "group", "short").mapInArrow(run, "task long, no long, part_of long, n long, sketch binary")
+
+
+def _distinct_meetings(met: DataFrame) -> DataFrame:
+    """Meetings of two or more, one for each set of members and band: similar texts meet on many blocks."""
+    who, meeting = F.xxhash64("no"), Window.partitionBy("key")
+    met = met.withColumns({"members": F.count("*").over(meeting), "low": F.sum(who.bitwiseAND(2**31 - 1)).over(meeting), "high": F.sum(F.shiftrightunsigned(who, 33)).over(meeting)})
+    alike = F.xxhash64("members", "low", "high").bitwiseAND(-256).bitwiseOR(F.col("key").bitwiseAND(255))
+    return met.where("members > 1").select(alike.alias("key"), "no", "n", "members").distinct()
 
 
 def near_duplicates(
@@ -204,14 +213,23 @@ def near_duplicates(
         .withColumn("no", F.monotonically_increasing_id()),
         "classes",
     )
-    met = _meetings(classes, bands).withColumn("members", F.count("*").over(Window.partitionBy("key"))).where("members > 1")
+    met = stored(_distinct_meetings(_meetings(classes, bands)), "meetings")
     short = classes.select("no", "short").hint("merge")
+    sketches = lambda members: _own_sketches(members.join(short, "no"), bands)
 
     def close(x: np.ndarray, n: np.ndarray, y: np.ndarray, m: np.ndarray) -> np.ndarray:
         fits = np.minimum(n, m) * 100 >= np.maximum(n, m) * percent
         return fits & (np.bitwise_count(x ^ y).sum(1, dtype=np.int64) <= bands.differ(n, m))
 
-    links = close_links(_own_sketches(stored(met.select("key", "no", "n"), "meetings").join(short, "no"), bands), close)
+    # First each text in the largest of its meetings, which connects most groups; then meetings that still have several.
+    largest = met.groupBy("no").agg(F.max_by("key", F.struct("members", "key")).alias("key"), F.first("n").alias("n"))
+    links = close_links(largest.select("key", "no", "n"), close, attach=sketches)
+    groups = components(links)
+    mixed = (
+        met.join(groups, met["no"] == groups["node"], "left").withColumn("now", F.coalesce("component", "no"))
+        .groupBy("key").agg(F.min("now").alias("least"), F.max("now").alias("most")).where("least < most").select("key")
+    )
+    links = links.unionByName(close_links(met.join(mixed, "key").select("key", "no", "n"), close, attach=sketches))
     labels = group_labels(classes, similar_links(links, classes, docs, shingle_words, percent))
     return prints.join(labels, "print", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
