@@ -13,7 +13,7 @@ give each partition its offset.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,17 +117,73 @@ def split_frames(df: DataFrame, key: str = KEY, weights: Sequence[float] = (0.8,
     return [df.where(part == F.lit(i)) for i in range(len(weights))]
 
 
+def _cut(df: DataFrame, place: Column, key: str, position: int, counts: dict[int, int]) -> tuple[int, object] | None:
+    """The (hash, key) at ``position`` of the hash order, or None if repeated keys stand on both sides of it.
+
+    ``counts`` has the rows per value of the hash's highest 16 bits.  Only the
+    range with the cut is looked at more closely, until few rows are left.
+    """
+    shift = 48
+    while True:
+        for bucket in sorted(counts):
+            if position < counts[bucket]:
+                break
+            position -= counts[bucket]
+        df = df.where(F.shiftright(place, shift) == bucket)
+        if not shift or counts[bucket] <= 10_000:
+            break
+        shift -= 16
+        counts = {r[0]: r[1] for r in df.groupBy(F.shiftright(place, shift)).count().collect()}
+    near = df.select(place.alias("place"), F.col(key)).orderBy("place", key).offset(max(position - 1, 0)).limit(2 if position else 1).collect()
+    return None if position and near[0] == near[1] else (near[-1][0], near[-1][1])
+
+
+def cut_by_hash(df: DataFrame, keys: DataFrame, key: str, salt: str, seed: int, bounds: Callable[[int], Sequence[int]]) -> Column | None:
+    """Which part each row of ``df`` falls in when its hash order is cut at ``bounds``, without sorting it.
+
+    ``keys`` has every key of ``df`` once for each row, ``bounds`` gives the
+    positions to cut at for a number of rows.  At most 65,536 counts and the rows
+    next to each cut reach the driver.  None: repeated keys stand on a cut,
+    so that no rule on keys can part the rows.
+    """
+    place = key_hash(key, salt, seed)
+    counts = {r[0]: r[1] for r in keys.groupBy(F.shiftright(place, 48)).count().collect()}
+    total, part = sum(counts.values()), F.lit(0)
+    for position in bounds(total):
+        if position < total:
+            cut = _cut(keys, place, key, position, counts)
+            if cut is None:
+                return None
+            part = part + F.when((place > cut[0]) | (place == cut[0]) & (F.col(key) >= F.lit(cut[1])), 1).otherwise(0)
+    return part
+
+
+def cut_batches(df: DataFrame, keys: DataFrame, bounds: Sequence[int] = DEFAULT_BOUNDS, key: str = KEY, seed: int = DEFAULT_SEED, batch_col: str = BATCH) -> DataFrame:
+    """Shuffled rows in numbered batches, as :func:`shuffle_positions` and :func:`slice_batches` give them."""
+    part = cut_by_hash(df, keys, key, "shuffle", seed, lambda _: bounds)
+    if part is None:
+        return slice_batches(shuffle_positions(df, key, seed, "__pos"), bounds, "__pos", batch_col).drop("__pos")
+    return df.withColumn(batch_col, (part + 1).cast("string"))
+
+
 def holdout_flags(df: DataFrame, key: str = KEY, test_size: float = 0.2, seed: int = DEFAULT_SEED, flag_col: str = "holdout") -> DataFrame:
     """Flag exactly ceil(test_size * n) rows as held out, chosen by a key hash.
 
-    Rows are ordered by the salted key hash; the first ceil(test_size * n)
-    positions are the holdout.
+    They are the first ones in the order of the salted key hash.  Rows are
+    only sorted if repeated keys stand right on the cut.
     """
     if not 0.0 <= test_size <= 1.0:
         raise ValueError(f"test_size must be within [0, 1]: {test_size}")
+    part = cut_by_hash(df, df.select(key), key, "holdout", seed, lambda n: [math.ceil(test_size * n)])
+    if part is not None:
+        return df.withColumn(flag_col, part == 0)
     positioned, n = global_positions(df, [key_hash(key, "holdout", seed), F.col(key)], "__pos")
-    cut = math.ceil(test_size * n)
-    return positioned.withColumn(flag_col, F.col("__pos") < F.lit(cut)).drop("__pos")
+    return positioned.withColumn(flag_col, F.col("__pos") < math.ceil(test_size * n)).drop("__pos")
+
+
+def balanced_folds(df: DataFrame, k: int, key: str = KEY, seed: int = DEFAULT_SEED, fold_col: str = "fold") -> DataFrame:
+    """Deal rows to ``k`` folds whose sizes differ by one at most, by a key hash."""
+    return shuffle_positions(df, key, seed, "__pos", "folds").withColumn(fold_col, (F.col("__pos") % k).cast("int")).drop("__pos")
 
 
 def holdout_split(df: DataFrame, key: str = KEY, test_size: float = 0.2, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:

@@ -38,8 +38,8 @@ def seed(source: DataFrame, bounds: Sequence[int] = DEFAULT_BOUNDS, seed: int =
     placed by a seeded hash of the key and cut at ``bounds``.
     """
     current = deliveries.latest_delivery_per_block(source).withColumnRenamed("block_id", KEY)
-    positioned = sampling.shuffle_positions(current.select(*LABELLED_COLS), KEY, seed)
-    return sampling.slice_batches(positioned, bounds).select(*LABELLED_COLS, BATCH)
+    keys = source.select(F.col("block_id").alias(KEY)).distinct()
+    return sampling.cut_batches(current.select(*LABELLED_COLS), keys, bounds, KEY, seed)
 
 
 def seed_job(spark: SparkSession, source_path: str, batches_path: str, bounds: Sequence[int] = DEFAULT_BOUNDS, seed_value: int = DEFAULT_SEED) -> DataFrame:

@@ -109,19 +109,25 @@ def _resolve(events: DataFrame, name: str, stage: str | None = None, version: in
     return registry.resolve_version(events, name, version=version, stage=stage).first()
 
 
+def _at_hand(models: dict[str, PipelineModel] | None, runs: DataFrame, run_id: str) -> PipelineModel:
+    """The model of a run, loaded unless ``models`` has it."""
+    return models[run_id] if models and run_id in models else load_model(runs, run_id)
+
+
 def promote_job(
     spark: SparkSession,
     store: RegistryStore,
     validation: DataFrame,
     name: str = MODEL_NAME,
     env: str = "prod",
+    models: dict[str, PipelineModel] | None = None,
 ) -> DataFrame:
     """Compare the newest pending version with production and record the decision.
 
     Promotion appends 'Production' for the candidate and 'Archived' for the
     old production version in one write; otherwise the candidate is archived.
     In staging a candidate that does not win fails the job after the events
-    are written.
+    are written.  ``models`` may hold models at hand, by run id.
     """
     cfg = env_config(env)
     events = store.events(spark)
@@ -130,8 +136,8 @@ def promote_job(
     if cand is None:
         raise LookupError(f"model {name!r} has no version waiting in stage 'None'")
     prod = _resolve(events, name, stage=STAGE_PRODUCTION)
-    cand_model = load_model(runs, cand["run_id"])
-    prod_model = load_model(runs, prod["run_id"]) if prod is not None else None
+    cand_model = _at_hand(models, runs, cand["run_id"])
+    prod_model = _at_hand(models, runs, prod["run_id"]) if prod is not None else None
     new_r2, prod_r2, promote, reason = promotion.compare_models(cand_model, prod_model, validation)
     decisions = spark.createDataFrame([(name, cand["version"], promote)], "name string, candidate int, promote boolean")
     store.append_new_events(registry.transition_events(events, decisions))
@@ -171,12 +177,12 @@ def predict_registered(
     return score_rows(model, rows, found["version"]).select(KEY, VERSION, PRED)
 
 
-def production_model(spark: SparkSession, store: RegistryStore, name: str = MODEL_NAME) -> tuple[int, PipelineModel]:
+def production_model(spark: SparkSession, store: RegistryStore, name: str = MODEL_NAME, models: dict[str, PipelineModel] | None = None) -> tuple[int, PipelineModel]:
     """The version now in production and its loaded model; none fails."""
     prod = _resolve(store.events(spark), name, stage=STAGE_PRODUCTION)
     if prod is None:
         raise LookupError(f"model {name!r} has no version in production")
-    return prod["version"], load_model(store.runs(spark), prod["run_id"])
+    return prod["version"], _at_hand(models, store.runs(spark), prod["run_id"])
 
 
 def score_rows(model: PipelineModel, rows: DataFrame, version: int) -> DataFrame:
@@ -185,7 +191,10 @@ def score_rows(model: PipelineModel, rows: DataFrame, version: int) -> DataFrame
     return scored.select(KEY, PRED, *([BATCH] if BATCH in rows.columns else []), F.lit(int(version)).cast("int").alias(VERSION))
 
 
-def score_job(spark: SparkSession, store: RegistryStore, rows: DataFrame, out_path: str, env: str = "prod", series: str | None = None, name: str = MODEL_NAME) -> DataFrame:
+def score_job(
+    spark: SparkSession, store: RegistryStore, rows: DataFrame, out_path: str, env: str = "prod", series: str | None = None, name: str = MODEL_NAME,
+    models: dict[str, PipelineModel] | None = None,
+) -> DataFrame:
     """Score rows with the production model and write them as the env prescribes.
 
     prod appends (row_id, pred, series, model_version, scored_at) to the
@@ -193,7 +202,7 @@ def score_job(spark: SparkSession, store: RegistryStore, rows: DataFrame, out_pa
     predictions with (row_id, pred).  Returns the rows this run wrote.
     """
     cfg = env_config(env)
-    version, model = production_model(spark, store, name)
+    version, model = production_model(spark, store, name, models)
     scored = score_rows(model, rows, version)
     if cfg.tag_batch:
         if series is not None:

@@ -14,6 +14,7 @@ from regcycle.streaming import predictions, registry
 
 LOG_FILE = "prediction_log.parquet"
 EVENTS_FILE = "model_events.parquet"
+LABELS_FILE = "label_deliveries.parquet"
 
 
 def stream_dedupe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +37,8 @@ def stream_prediction_volume_windows(spark: SparkSession, data_dir: str) -> Data
 def stream_promotion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for every promotion in the streamed registry events."""
     return registry.alerts_stream(spark, data_dir, fresh_path(spark, "stream_alerts"), EVENTS_FILE)
+
+
+def stream_match_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed predictions with their labels, which stream in as well, before or after them."""
+    return predictions.match_labels_stream(spark, data_dir, data_dir, fresh_path(spark, "stream_labels"), LOG_FILE, LABELS_FILE)

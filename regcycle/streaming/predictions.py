@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from regcycle.config import BATCH, KEY, LABEL, PRED
-from regcycle.functions.metrics import error_aggs, finish_errors, is_valid
-from regcycle.schemas import PREDICTION_LOG
+from regcycle.functions.metrics import is_valid
+from regcycle.operators.accuracy import KEPT, batch_errors, pair_with_labels
+from regcycle.schemas import LABEL_DELIVERIES, PREDICTION_LOG
 from regcycle.streaming.core import file_stream, latest_state, run_to_end, run_update
 
 LOG_COLS = PREDICTION_LOG.fieldNames()
@@ -44,20 +44,15 @@ def dedupe_stream(spark: SparkSession, log_dir: str, out_path: str, checkpoint:
 def volume_windows_stream(spark: SparkSession, log_dir: str, state_dir: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Hourly row and key counts per batch, kept current over the log stream.
 
-    Two update-mode queries feed two state tables: one counts rows per (hour,
-    batch); the other deduplicates (hour, batch, key) and counts keys.
+    One query counts the rows of each (hour, batch, key).  Both figures come
+    from its state, so they always cover the same files.
     """
     log = file_stream(spark, log_dir, PREDICTION_LOG, glob, max_files)
-    hourly = log.select(F.window("scored_at", "1 hour")["start"].alias("window_start"), BATCH, KEY)
-    rows = hourly.groupBy("window_start", BATCH).agg(F.count(F.lit(1)).alias("n_rows"))
-    keys = hourly.dropDuplicates(["window_start", BATCH, KEY]).groupBy("window_start", BATCH).agg(F.count(F.lit(1)).alias("n_keys"))
-    run_update(rows, f"{state_dir}/rows", f"{state_dir}/_rows_checkpoint")
-    run_update(keys, f"{state_dir}/keys", f"{state_dir}/_keys_checkpoint")
-    schema_rows = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField(BATCH, T.StringType()), T.StructField("n_rows", T.LongType())])
-    schema_keys = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField(BATCH, T.StringType()), T.StructField("n_keys", T.LongType())])
-    r = latest_state(spark, f"{state_dir}/rows", ["window_start", BATCH], schema_rows)
-    k = latest_state(spark, f"{state_dir}/keys", ["window_start", BATCH], schema_keys)
-    return r.join(k, ["window_start", BATCH], "left").select("window_start", BATCH, "n_rows", F.coalesce("n_keys", F.lit(0)).cast("long").alias("n_keys"))
+    keys = ["window_start", BATCH, KEY]
+    counts = log.select(F.window("scored_at", "1 hour")["start"].alias("window_start"), BATCH, KEY).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    run_update(counts, f"{state_dir}/keys", f"{state_dir}/_checkpoint")
+    now = latest_state(spark, f"{state_dir}/keys", keys, counts.schema)
+    return now.groupBy("window_start", BATCH).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_keys"))
 
 
 def monitor_stream(
@@ -65,39 +60,35 @@ def monitor_stream(
 ) -> DataFrame:
     """Per-batch accuracy of kept predictions, kept current as the log grows.
 
-    Kept predictions (distinct row_id, pred, series) are deduplicated across
-    micro-batches in state, joined to the static labels and folded into
-    per-batch running aggregates (count, sums, label variance, min and max),
-    from which MAE, MSE and R² follow exactly as in batch monitoring.  A
-    second query counts raw log rows per batch.
+    One query counts the log rows of each kept prediction (distinct row_id,
+    pred, series).  Row counts, kept counts and errors all come from its state,
+    so they cover the same files, and labels are those known now.
     """
     log = file_stream(spark, log_dir, PREDICTION_LOG, glob, max_files)
-    labels = batches.select(KEY, BATCH, LABEL)
-    kept = log.dropDuplicates([KEY, PRED, BATCH]).join(labels, [KEY, BATCH], "left")
-    lab = is_valid(F.col(LABEL))
-    stats = kept.groupBy(BATCH).agg(
-        *error_aggs(LABEL, PRED, lab),
-        F.count(F.when(~lab, F.lit(1))).alias("n_unlabelled"),
-        F.count(F.lit(1)).alias("n_kept"),
-    )
-    counts = log.groupBy(BATCH).agg(F.count(F.lit(1)).alias("n_log"))
-    run_update(stats, f"{state_dir}/kept", f"{state_dir}/_kept_checkpoint")
-    run_update(counts, f"{state_dir}/log", f"{state_dir}/_log_checkpoint")
-    stats_schema = T.StructType(
-        [T.StructField(BATCH, T.StringType())]
-        + [T.StructField(c, t) for c, t in (("_n", T.LongType()), ("_sae", T.DoubleType()), ("_mse", T.DoubleType()), ("_var", T.DoubleType()), ("_ymin", T.DoubleType()), ("_ymax", T.DoubleType()), ("n_unlabelled", T.LongType()), ("n_kept", T.LongType()))]
+    kept = log.groupBy(*KEPT).agg(F.count(F.lit(1)).alias("n"))
+    run_update(kept, f"{state_dir}/kept", f"{state_dir}/_checkpoint")
+    paired = pair_with_labels(latest_state(spark, f"{state_dir}/kept", KEPT, kept.schema), batches)
+    found = batch_errors(paired, extra=[F.sum("n").alias("n_log"), F.count(F.lit(1)).alias("n_kept")])
+    return found.select(BATCH, "n_log", "n_kept", "n_unlabelled", "mae", "mse", "r2")
+
+
+def match_labels_stream(spark: SparkSession, log_dir: str, label_dir: str, state_dir: str, log_glob: str | None = None, label_glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Each distinct prediction with the latest label of its key, whichever of the two comes first.
+
+    Predictions and labels are one stream grouped by key.  The state of a key is its distinct
+    predictions and its latest valid label; a key that changes is
+    given out again as a whole, so a corrected label replaces the earlier one
+    in every row.  Repeats change nothing, and nothing is too late.
+    """
+    log = file_stream(spark, log_dir, PREDICTION_LOG, log_glob, max_files)
+    labels = file_stream(spark, label_dir, LABEL_DELIVERIES, label_glob, max_files).where(is_valid(F.col(LABEL)))
+    prediction, label = F.struct(BATCH, PRED), F.struct("arrived_at", LABEL)
+    both = log.select(KEY, prediction.alias("prediction"), F.lit(None).cast("struct<arrived_at:timestamp,med_house_val:double>").alias("label")).unionByName(
+        labels.select(KEY, F.lit(None).cast("struct<series:string,pred:double>").alias("prediction"), label.alias("label"))
     )
-    counts_schema = T.StructType([T.StructField(BATCH, T.StringType()), T.StructField("n_log", T.LongType())])
-    s = latest_state(spark, f"{state_dir}/kept", [BATCH], stats_schema)
-    c = latest_state(spark, f"{state_dir}/log", [BATCH], counts_schema)
-    done = finish_errors()
-    ok = (F.col("n_unlabelled") == 0) & (done["n"] > 0)
-    return c.join(s, BATCH, "left").select(
-        BATCH,
-        "n_log",
-        "n_kept",
-        "n_unlabelled",
-        F.when(ok, done["mae"]).alias("mae"),
-        F.when(ok, done["mse"]).alias("mse"),
-        F.when(ok, done["r2"]).alias("r2"),
+    matched = both.groupBy(KEY).agg(F.collect_set("prediction").alias("predictions"), F.max("label").alias("label"))
+    run_update(matched, f"{state_dir}/keys", f"{state_dir}/_checkpoint")
+    now = latest_state(spark, f"{state_dir}/keys", [KEY], matched.schema).where("label is not null")
+    return now.select(KEY, F.explode("predictions").alias("p"), "label").select(
+        KEY, f"p.{BATCH}", f"p.{PRED}", f"label.{LABEL}", "label.arrived_at", (F.col(f"p.{PRED}") - F.col(f"label.{LABEL}")).alias("error")
     )
