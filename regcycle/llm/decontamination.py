@@ -1,13 +1,15 @@
 """Finds passages of benchmark items in documents, edited ones included.
 
-Distances are edits of whole words; case and ASCII punctuation do not count.
+Distances are edits of whole words; case and ASCII punctuation do not count, and
+in scripts without spaces each character is a word.
 A random walk over a text (the CGK embedding) reads one word at each step and,
 by a coin that the word and the step decide, moves on or stays.  Two texts that
 differ by few edits give walks that mostly show the same words at the same
 steps, so a few sampled steps are a key on which an item and a window of its
 size meet.  Repeating the walk with other coins raises the recall; trials with
 edited passages tell how many walks items of each length need.  A bit-parallel
-edit distance decides every meeting.
+edit distance decides every meeting.  Items of a few words are looked for as
+exact copies only, because with edits they could stand in any text.
 """
 
 from __future__ import annotations
@@ -37,6 +39,14 @@ def _triples(words: np.ndarray) -> np.ndarray:
     return _pairs(words)[:-1] * np.uint64(0xD6E8FEB86659FD93) + mix(words[2:])
 
 
+def _sequences(words: np.ndarray, size: int) -> np.ndarray:
+    """One number for each ``size`` neighbouring words."""
+    out = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for k in range(size):
+        out = mix(out + words[k : k + len(out)])
+    return out
+
+
 def closest(item: list[int], words: list[int]) -> tuple[int, int]:
     """The fewest edits that turn ``item`` into some part of ``words``, and where the first such part ends."""
     places: dict[int, int] = defaultdict(int)
@@ -119,7 +129,7 @@ def sampled_steps(shortest: int, size: int, edits: int, recall: float) -> np.nda
 def steps_by_band(texts: list[str], edit_share: float, recall: float, least_words: int) -> dict[int, np.ndarray]:
     """The sampled steps for items of each band of similar lengths."""
     bands = defaultdict(set)
-    for n in np.diff(words_of(pa.array(texts, pa.string()), marks=True).rows).tolist():
+    for n in np.diff(words_of(pa.array(texts, pa.string()), marks=True, characters=True).rows).tolist():
         if n >= max(2, least_words):
             bands[_band(n)].add(n)
     edits = lambda n: int(edit_share * n)
@@ -135,9 +145,14 @@ class Items:
     """Benchmark items with the keys of their sampled walks."""
 
     def __init__(self, ids: list, texts: list[str], edit_share: float, steps_of: dict[int, np.ndarray], least_words: int):
-        found = words_of(pa.array(texts, pa.string()), marks=True)
+        found = words_of(pa.array(texts, pa.string()), marks=True, characters=True)
         kept = [(i, w) for i, w in ((ids[k], found.of(k)) for k in range(len(ids))) if len(w) >= max(2, least_words)]
         self.ids, self.words = [i for i, _ in kept], [w for _, w in kept]
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for k, i in enumerate(ids):
+            if 0 < len(w := found.of(k)) < max(2, least_words):
+                self.short[len(w)][int(_sequences(w, len(w))[0])].append(len(self.ids))
+                self.ids.append(i)
         self.lists = [w.tolist() for w in self.words]
         self.edits = [int(edit_share * len(w)) for w in self.words]
         self.bits = max(16, int(32 * sum(map(len, self.words))).bit_length())
@@ -168,8 +183,25 @@ class Items:
 
     def search(self, found: Words) -> list[tuple[int, int, int, int, int]]:
         """(row, item, first word, end, edits) of the best passage of each item in each text of a batch."""
+        return sorted([*self._edited(found), *self._exact(found)])
+
+    def _exact(self, found: Words) -> Iterator[tuple[int, int, int, int, int]]:
+        """The first copy of each short item in each text; an item of one word must be all of the text."""
+        for size, known in self.short.items():
+            runs, seen = _sequences(found.hashes, size), set()
+            places = np.flatnonzero(np.isin(runs, np.fromiter(known, np.uint64, len(known))))
+            rows = np.searchsorted(found.rows, places, side="right") - 1
+            for at, row in zip(places.tolist(), rows.tolist()):
+                begin, stop = int(found.rows[row]), int(found.rows[row + 1])
+                if at + size <= stop and (size > 1 or stop - begin == 1):
+                    for k in known[int(runs[at])]:
+                        if (row, k) not in seen:
+                            seen.add((row, k))
+                            yield row, k, at - begin, at - begin + size, 0
+
+    def _edited(self, found: Words) -> list[tuple[int, int, int, int, int]]:
         words = found.hashes
-        if len(words) < 2 or not self.ids:
+        if len(words) < 2 or not self.words:
             return []
         totals = []
         for size, seen, runs in zip((2, 3), self.seen, (_pairs(words), _triples(words))):
@@ -229,14 +261,17 @@ def find_passages(
     words), ``edits`` (words added, dropped or replaced, at most ``edit_share``
     of the item's) and ``passage``, the text found.  Of passages with the most
     edits allowed, the share ``recall`` is found, of others more.  Items of fewer than
-    ``least_words`` words could stand in any text and are not looked for.  Null
-    and empty texts match nothing; repeated rows each give their own matches.
+    ``least_words`` words are found as exact copies only, and those of a single
+    word only where it is all of the text.  Null and empty texts and items match
+    nothing; repeated rows each give their own matches.  Ids may be of any type.
+    Texts of any length are searched to their end; other columns are not read.
     A large benchmark is searched for in several passes over the documents.
     """
     kinds = [docs.schema[doc_id].dataType, benchmark.schema[item_id].dataType]
     names = [doc_id, item_id, "first_word", "end_word", "edits", "passage"]
     schema = T.StructType([T.StructField(n, k) for n, k in zip(names, [*kinds, *[T.IntegerType()] * 3, T.StringType()])])
     source = docs.select(F.col(f"`{doc_id}`"), F.col(f"`{text_col}`"))
+    id_type = benchmark.select(F.col(f"`{item_id}`")).limit(0).toArrow().schema.field(0).type
     out = docs.sparkSession.createDataFrame([], schema)
     for ids, texts in _passes(benchmark, item_id, text_col):
         steps = steps_by_band(texts, edit_share, recall, least_words)
@@ -244,26 +279,24 @@ def find_passages(
         def run(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts, steps=steps) -> Iterator[pa.RecordBatch]:
             items = Items(ids, texts, edit_share, steps, least_words)
             for batch in (part for batch in batches for part in by_size(batch, 1)):
-                words = words_of(batch.column(1), marks=True)
+                words = words_of(batch.column(1), marks=True, characters=True)
                 raw, rows = utf8(batch.column(1))[0], []
                 for i, k, first, end, edits in items.search(words):
                     begin = int(words.rows[i])
                     text = raw[words.starts[begin + first] : words.ends[begin + end - 1]].tobytes().decode("utf-8", "replace")
                     rows.append((batch.column(0)[i].as_py(), items.ids[k], first, end, edits, text))
                 columns = list(zip(*rows)) or [[]] * 6
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [batch.column(0).type, kind_of(ids), pa.int32(), pa.int32(), pa.int32(), pa.string()])], names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [batch.column(0).type, id_type, pa.int32(), pa.int32(), pa.int32(), pa.string()])], names)
 
         out = out.union(source.mapInArrow(run, schema))
     return out
 
 
-def kind_of(ids: list) -> pa.DataType:
-    """The Arrow type of item ids."""
-    return pa.array(ids).type if any(i is not None for i in ids) else pa.int64()
-
-
 def without_passages(docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id", text_col: str = "text", edit_share: float = 0.2, recall: float = 0.99, least_words: int = 8) -> DataFrame:
-    """``docs`` less the rows whose text holds a benchmark item, by the measures of ``find_passages``."""
+    """``docs`` less the rows whose text holds a benchmark item, by the measures of ``find_passages``.
+
+    Null and empty texts stay, as do all columns and repeated rows.
+    """
     column, schema = docs.columns.index(text_col), docs.schema
     for ids, texts in _passes(benchmark, item_id, text_col):
         steps = steps_by_band(texts, edit_share, recall, least_words)
@@ -271,7 +304,7 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, item_id: str = "item
         def run(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts, steps=steps) -> Iterator[pa.RecordBatch]:
             items = Items(ids, texts, edit_share, steps, least_words)
             for batch in (part for batch in batches for part in by_size(batch, column)):
-                words = words_of(batch.column(column), marks=True)
+                words = words_of(batch.column(column), marks=True, characters=True)
                 clean = np.ones(len(batch), bool)
                 clean[[row for row, *_ in items.search(words)]] = False
                 yield batch.filter(pa.array(clean))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -43,9 +44,12 @@ def letters_only(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer(raw.tobytes().decode("utf-8", "replace").encode("utf-32-le", "surrogatepass"), np.uint32)
     rows = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])[at] if len(raw) else at
     low = _letters()[np.minimum(points, 0x10FFFF)]
-    keep = low > 0
+    letter = low > 0
+    keep = letter.copy()
     if len(keep):
-        keep[1:] |= keep[:-1].copy()
+        keep[1:] |= letter[:-1]
+        begins = rows[:-1][rows[:-1] < len(keep)]
+        keep[begins] = letter[begins]  # a gap ends within its own text
     return low[keep], np.concatenate([[0], np.cumsum(keep)])[rows] if len(keep) else rows
 
 
@@ -139,36 +143,41 @@ class PhraseCounter:
         return [self.languages[k] if n else UNDETERMINED for k, n in zip(best, sizes)], np.where(sizes > 0, belief, 0.0)
 
 
-def language_samples(labelled: DataFrame, text_col: str, lang_col: str, key: Column, texts_per_language: int, letters_per_text: int) -> dict[str, str]:
-    """A bounded sample for each language: the texts whose hashed keys are smallest, repeats taken once."""
-    rank = Window.partitionBy("lang").orderBy("at", "text")
-    rows = (
-        labelled.select(F.col(f"`{lang_col}`").alias("lang"), F.substring(F.col(f"`{text_col}`"), 1, letters_per_text).alias("text"), F.xxhash64(key).alias("at"))
-        .where("lang is not null and text is not null")
-        .withColumn("rank", F.row_number().over(rank))  # Spark keeps the first few of each task before it shuffles
-        .where(F.col("rank") <= texts_per_language)
-        .select("lang", "text")
-        .collect()
-    )
+def language_samples(labelled: DataFrame, text_col: str, lang_col: str, key: Column, texts_per_language: int, letters_per_language: int) -> dict[str, str]:
+    """A bounded sample for each language: whole texts in the order of their hashed keys, repeats taken once.
+
+    A text that alone would take more than a tenth of the letters comes after all shorter ones.
+    """
+    lang, text, size = F.col(f"`{lang_col}`"), F.col(f"`{text_col}`"), F.char_length(F.col(f"`{text_col}`"))
+    found = labelled.select(lang.alias("lang"), text.alias("text"), F.xxhash64(key, lang, text).alias("at"), size.alias("size")).where("lang is not null and size > 0")
+    late = F.greatest(F.col("size") - letters_per_language // 10, F.lit(0))
+    # Texts stay out of the sort: only hashes are ranked, and Spark keeps the first few of each task before it shuffles.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(late, "at"))
+    first = found.select("lang", "at", "size").withColumn("rank", rank).where(F.col("rank") <= texts_per_language).collect()
+    picked, letters = set(), Counter()
+    for r in sorted(set(first), key=lambda r: (r["lang"], r["rank"])):
+        if r["at"] not in picked and (r["lang"] not in letters or letters[r["lang"]] + r["size"] <= letters_per_language):
+            picked.add(r["at"])
+            letters[r["lang"]] += r["size"]
     out: dict[str, list[str]] = {}
-    for r in sorted(set(rows)):
+    for r in found.where(F.col("at").isin(picked)).select("lang", "text").distinct().orderBy("lang", "text").collect():
         out.setdefault(r["lang"], []).append(r["text"])
     return {lang: "\n".join(texts) for lang, texts in out.items()}
 
 
 def identify(
     docs: DataFrame, labelled: DataFrame, key_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-    texts_per_language: int = 100, letters_per_text: int = 500,
+    texts_per_language: int = 100, letters_per_language: int = 60_000,
 ) -> DataFrame:
     """``docs`` plus ``lang_pred`` and ``score`` (0 to 1), learned from ``labelled``.
 
-    The model is fitted on at most ``texts_per_language`` texts of each
-    language, ``letters_per_text`` characters of each; predictions read whole
-    texts.  A text that is null or has no letter is ``und`` with score 0, as is
+    The model is fitted on whole texts, at most ``texts_per_language`` of each
+    language with ``letters_per_language`` characters together (or one text, if
+    all are longer); predictions read whole texts of any length.  A text that is null or has no letter is ``und`` with score 0, as is
     every text if nothing is labelled.  Repeated rows get equal results; an
     input column named like a result is replaced.
     """
-    samples = language_samples(labelled, text_col, lang_col, F.col(f"`{key_col}`"), texts_per_language, letters_per_text)
+    samples = language_samples(labelled, text_col, lang_col, F.col(f"`{key_col}`"), texts_per_language, letters_per_language)
     docs = docs.drop("lang_pred", "score")
     names = docs.columns
     shared = docs.sparkSession.sparkContext.broadcast(samples)  # bounded by the two limits for each language

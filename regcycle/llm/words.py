@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: First bytes, or first and second ones, of characters in scripts without spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = np.isin(np.arange(256), range(0xE3, 0xEA))
+_UNSPACED_PAIRS = {0xE0: range(0xB8, 0xBC), 0xE1: [0x80, 0x81, 0x82, 0x9E, 0x9F], 0xF0: range(0xA0, 0xB4)}
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _RNG = np.random.default_rng(20240501)
@@ -65,10 +68,21 @@ class Words:
         return self.hashes[self.rows[row] : self.rows[row + 1]]
 
 
-def words_of(texts: pa.Array, lower: bool = True, marks: bool = False) -> Words:
+def _unspaced(raw: np.ndarray) -> np.ndarray:
+    """Whether a character of a script without spaces begins at each byte."""
+    out, after = _UNSPACED[raw], np.append(raw[1:], np.uint8(0))
+    for lead, seconds in _UNSPACED_PAIRS.items():
+        at = np.flatnonzero(raw == lead)
+        out[at] = np.isin(after[at], list(seconds))
+    return out
+
+
+def words_of(texts: pa.Array, lower: bool = True, marks: bool = False, characters: bool = False) -> Words:
     """Runs of characters other than ASCII white space; ``lower`` hashes A-Z as a-z.
 
-    With ``marks``, ASCII punctuation and symbols part words too.
+    With ``marks``, ASCII punctuation and symbols part words too.  With
+    ``characters``, so does each character of a script that puts no spaces
+    between words; it is a word of its own.
     """
     raw, at = utf8(texts)
     if not len(raw):
@@ -80,6 +94,9 @@ def words_of(texts: pa.Array, lower: bool = True, marks: bool = False) -> Words:
     begins = at[(at > 0) & (at < len(raw))]
     edge = np.zeros(len(raw) + 1, bool)
     edge[begins] = True
+    if characters and len(alone := np.flatnonzero(_unspaced(raw))):
+        edge[alone] = True
+        edge[np.minimum(alone + np.where(raw[alone] >= 0xF0, 4, 3), len(raw))] = True
     first[1:] &= space[:-1] | edge[1:-1]
     last[:-1] &= space[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from regcycle.llm import byte_bpe, decontamination, html_text, interpolated_lm, language_id, near_duplicates, quality_rules, token_counts, token_files, toxicity
@@ -64,6 +65,22 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify(docs_of(spark, ODD), docs.limit(0)).collect()} == {"und"}
 
 
+def test_language_of_texts_without_letters():
+    counter = language_id.PhraseCounter({"aa": "lo mi rasu te"})
+    texts = ["lo mi", "12345", None, "rasu", " ", "", "?!"]
+    assert counter.predict(pa.array(texts))[0] == ["aa", "und", "und", "aa", "und", "und", "und"]
+    assert [counter.count(pa.array([t]))[0].tolist()[0] for t in texts] == counter.count(pa.array(texts))[0].tolist()
+
+
+def test_language_samples_hold_whole_texts(spark):
+    rows = [(1, "a" * 3000, "long"), (2, "b" * 5000, "long"), *((k, f"{k:04}" * 20, "short") for k in range(50)), (60, "c" * 900, "short"), (61, None, "short"), (62, "x", None)]
+    docs = spark.createDataFrame([*rows, rows[5]], "doc_id long, text string, lang string")
+    found = language_id.language_samples(docs, "text", "lang", F.col("doc_id"), 20, 1000)
+    assert found["long"] == "a" * 3000 and set(found) == {"long", "short"}
+    parts = found["short"].split("\n")
+    assert len(parts) == len(set(parts)) == 12 and set(parts) <= {t for _, t, _ in rows}
+
+
 def test_language_samples_are_read_to_their_end():
     end = "".join(random.Random(8).choices("abcdefghij", k=400))
     counter = language_id.PhraseCounter({"aa": "".join(random.Random(9).choices("abcdefghij", k=49_000)) + end})
@@ -174,6 +191,18 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["int", "string", "decimal(5,0)"])
+def test_short_and_unspaced_items_are_found(spark, kind):
+    items = [(1, "What is seven?"), (2, "harbour"), (3, "日本語の文章には空白がありません"), (4, "!"), (5, None), (6, ""), (7, "三月")]
+    benchmark = spark.createDataFrame(items, "item_id int, text string").selectExpr(f"cast(item_id as {kind}) item_id", "text")
+    rows = [(1, "Say: what is SEVEN or so"), (2, "Harbour."), (3, "the harbour"), (4, "前置き日本語の文章には空白はありません後"), (5, "what is"), (6, "seven"), (7, "what"), (8, "is seven 三"), (9, "月三月"), *ODD[:3]]
+    found = decontamination.find_passages(docs_of(spark, rows), benchmark)
+    assert found.schema["item_id"].dataType == benchmark.schema["item_id"].dataType
+    got = {(r["doc_id"], int(r["item_id"]), r["passage"]) for r in found.where("doc_id > 0").collect()}
+    assert {(d, i) for d, i, _ in got} == {(1, 1), (2, 2), (4, 3), (9, 7)} and (1, 1, "what is SEVEN") in got
+    assert decontamination.without_passages(docs_of(spark, rows), benchmark).count() == len(rows) - 4
+
+
 @pytest.mark.parametrize("size", [15, 30, 55])
 def test_heavily_edited_passages_reach_the_target_recall(spark, size):
     rng = random.Random(size)
