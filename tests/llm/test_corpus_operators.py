@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -250,3 +251,41 @@ def test_title_and_lead_outside_the_body_container_stay(spark):
     pages = spark.createDataFrame([(i, f"https://x.example/{i}", p) for i, p in rows], "page_id long, url string, html string")
     text = f"{prose(1, 300)}\n{prose(2, 300)}"
     assert {r["page_id"]: r["text"] for r in html_text.extract(pages).collect()} == {1: f"Title\nLead\n{text}", 2: text, 3: text}
+
+
+ARTICLE = f"<h1>Title</h1><p>{prose(1, 60)}</p><p>{prose(2, 60)}</p>"
+ARTICLE_TEXT = f"Title\n{prose(1, 60)}\n{prose(2, 60)}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="content has-sidebar"><article>{ARTICLE}</article><div class=sidebar>Other stories</div></div>',
+        f'<div class="sidebar-layout"><article>{ARTICLE}</article></div>',
+        f"<form action=/><div>{ARTICLE}</div></form>",
+        f'<div class="entry-header"><h1>Title</h1></div><div class="entry-content">{ARTICLE[14:]}</div>',
+        f'<article>{ARTICLE.replace("<p>", """<p class="x"">""", 1)}</article>',
+        f'<article>{ARTICLE}</article><div class="comments"><p>{prose(3, 300)}</p></div>',
+        f'<div class=post>{ARTICLE}</div><div id="comments"><article id="comment-5"><p>{prose(3, 300)}</p></article></div>',
+    ],
+)
+def test_article_of_common_layouts(page):
+    assert html_text.main_text(f"<html><body><nav><a href=/>Home</a></nav>{page}<footer>Imprint</footer></body></html>", []) == ARTICLE_TEXT
+
+
+def test_text_that_a_host_repeats_is_voted_out(spark):
+    page = "<html><body><div>Welcome to the daily</div><article><h1>{0}</h1><p>{1}</p><div class=author>By the harbour desk</div></article></body></html>"
+    made = [(i, f"https://x.example/{i}", page.format(i, prose(i, 60)), "kept") for i in range(5)]
+    copies = [(10 + i, "https://copies.example/", made[0][2], None) for i in range(5)]
+    pages = spark.createDataFrame([*made, *copies], "page_id long, url string, html string, host string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract(pages).collect()}
+    assert all(found[i] == f"{i}\n{prose(i, 60)}\nBy the harbour desk" for i in range(5))
+    assert all(found[10 + i] == f"Welcome to the daily\n0\n{prose(0, 60)}\nBy the harbour desk" for i in range(5))
+    assert html_text.extract(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>x", "<div class='", "<!", "<p><b>", "</b><i>", '<a href="', "<script "])
+def test_long_broken_pages_take_seconds(piece):
+    begin = time.monotonic()
+    html_text.main_text(piece * (1_000_000 // len(piece)), [])
+    assert time.monotonic() - begin < 20
