@@ -2,7 +2,8 @@
 
 The best segmentation of a pre-token builds on that of its prefixes.  The
 distinct pre-tokens of a batch form a trie whose nodes are those prefixes, so
-each prefix is scored once, however many words share it.
+each prefix is scored once, however many words share it.  Words too long to share
+their prefixes are scored one by one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from regcycle.llm.byte_bpe import load
 from regcycle.llm.words import SpanHashes, by_size, span_hashes, utf8
 
 
+#: Words of more bytes share no prefixes worth a trie, and would make it very deep.
+LONG = 256
+
+
 class Unigrams:
     """Scores of tokens: the logarithm of their share, by Zipf's law, at their rank in the vocabulary."""
 
@@ -44,7 +49,10 @@ class Unigrams:
     def count(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Tokens in the best segmentation of each of these distinct words; the fewest if several are best."""
         counts, hashes = np.zeros(len(starts), np.int64), SpanHashes(data)
+        for k in np.flatnonzero(sizes > LONG).tolist():
+            counts[k] = self._count_long(hashes, int(starts[k]), int(sizes[k]))
         order = np.argsort(-sizes, kind="stable")
+        order = order[sizes[order] <= LONG]
         starts, sizes = starts[order], sizes[order]
         # By depth: each word's node of the trie, and the nodes' scores and token counts.
         nodes, scores, tokens = [np.zeros(len(starts), np.int64)], [np.zeros(1)], [np.zeros(1, np.int64)]
@@ -69,6 +77,25 @@ class Unigrams:
             counts[order[ended]] = fewest[node[ended]]
         return counts
 
+    def _count_long(self, hashes: SpanHashes, start: int, size: int) -> int:
+        """The same for one word: first all tokens in it, then the best way to each place."""
+        ends, lengths, scores = [], [], []
+        for length in self.lengths[self.lengths <= size].tolist():
+            begins = np.arange(start, start + size - length + 1)
+            own = self.of(hashes(begins, begins + length))
+            some = np.flatnonzero(own > -np.inf)
+            ends.append(some + length)
+            lengths.append(np.full(len(some), length))
+            scores.append(own[some])
+        ends, lengths, scores = map(np.concatenate, (ends, lengths, scores))
+        order = np.argsort(ends, kind="stable")
+        best, tokens = [0.0] + [-np.inf] * size, [0] * (size + 1)
+        for end, length, score in zip(ends[order].tolist(), lengths[order].tolist(), scores[order].tolist()):
+            value, n = best[end - length] + score, tokens[end - length] + 1
+            if value > best[end] or value == best[end] and n < tokens[end]:
+                best[end], tokens[end] = value, n
+        return tokens[size]
+
 
 @lru_cache(2)
 def _unigrams(path: str) -> Unigrams:
@@ -95,8 +122,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", count_
     """``docs`` plus ``count_col``, the tokens in the most probable segmentation of each whole text.
 
     The vocabulary is that of the byte-level tokenizer file at ``tokenizer``,
-    in its order of rank.  Null and empty texts have no tokens.  A column named
-    ``count_col`` is replaced.
+    in its order of rank.  Of equally probable segmentations, the one with the
+    fewest tokens counts.  Null and empty texts have no tokens, repeated rows
+    get equal counts, an empty table stays empty, and texts and words of any
+    length are read to their end.  A column named ``count_col`` is replaced.
     """
     docs = docs.drop(count_col)
     column, names = docs.columns.index(text_col), [*docs.columns, count_col]

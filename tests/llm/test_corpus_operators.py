@@ -156,6 +156,16 @@ def test_unigram_counts_match_a_plain_search(tokenizer):
     assert token_counts.counts_of(pa.array([*texts, None]), tokenizer).tolist() == [*map(count, texts), 0]
 
 
+def test_long_words_count_like_short_ones(tokenizer, monkeypatch):
+    texts = pa.array(["".join(random.Random(k).choices("theandingérs", k=40 + k)) for k in range(60)] + ["the the", None, ""])
+    shared = token_counts.counts_of(texts, tokenizer)
+    monkeypatch.setattr(token_counts, "LONG", 30)
+    assert token_counts.counts_of(texts, tokenizer).tolist() == shared.tolist()
+    begin = time.monotonic()
+    assert token_counts.counts_of(pa.array(["".join(random.Random(1).choices("theanding", k=1_000_000))]), tokenizer)[0] > 100_000
+    assert time.monotonic() - begin < 60
+
+
 def test_base_scores_and_held_out_gain(spark):
     docs = docs_of(spark, [*ODD, *((10 + i, prose(i, 200)) for i in range(60))]).selectExpr("*", "coalesce(doc_id % 5 = 0, false) as held_out")
     found = interpolated_lm.score(docs).collect()
