@@ -395,14 +395,17 @@ def daily_r2_history(log: DataFrame, batches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("k"),
         F.count(F.when(~F.col("lab"), F.lit(1))).alias("u"),
         F.count(yv).alias("n"),
-        F.sum(yv).alias("sy"),
-        F.sum(yv * yv).alias("syy"),
+        F.avg(yv).alias("mean"),
+        F.var_pop(yv).alias("var"),
         F.sum(err * err).alias("see"),
         F.sum(F.abs(err)).alias("sae"),
         F.min(yv).alias("lo"),
         F.max(yv).alias("hi"),
     )
     upto = Window.partitionBy(BATCH).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    # Squared deviations within the days add up; those between days are taken around the first day's mean, which keeps large labels exact.
+    off = F.col("mean") - F.first("mean", ignorenulls=True).over(upto)
+    daily = daily.withColumns({"sy": F.col("n") * off, "syy": F.col("n") * (F.col("var") + off * off)})
     run = daily.select(
         BATCH,
         "day",

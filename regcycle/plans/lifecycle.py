@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import time
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,8 @@ from regcycle.sources.tables import read_table, write_output
 
 STAGING_PREDICTIONS = T.StructType([T.StructField(KEY, T.LongType()), T.StructField(PRED, T.DoubleType())])
 MONITORING = T.StructType([T.StructField("r2", T.DoubleType()), T.StructField("ts", T.TimestampNTZType())])
+#: How far the clock of the storage may be behind that of a scoring run.
+CLOCK_MARGIN = timedelta(hours=1)
 
 TRAIN_RESULT = T.StructType(
     [
@@ -208,10 +210,13 @@ def score_job(
         if series is not None:
             scored = scored.withColumn(BATCH, F.lit(str(series)))
         # An instant, whatever the time zones of this process and of the session.
-        run_ts = F.timestamp_micros(F.lit(time.time_ns() // 1000))
+        begun = time.time_ns() // 1000
+        run_ts = F.timestamp_micros(F.lit(begun))
         scored = scored.withColumn("scored_at", run_ts)
         write_output(scored, out_path, cfg.predictions_mode, PREDICTION_LOG, (BATCH,))
-        back = read_table(spark, out_path, PREDICTION_LOG).where(F.col("scored_at") == run_ts)
+        # Files of earlier runs stay closed; the margin allows for a storage clock that is behind.
+        since = datetime.fromtimestamp(begun / 1e6, timezone.utc) - CLOCK_MARGIN
+        back = read_table(spark, out_path, PREDICTION_LOG, since).where(F.col("scored_at") == run_ts)
         if series is not None:
             back = back.where(F.col(BATCH) == str(series))  # only this batch's folder is read
         return back.select(KEY, PRED, BATCH, VERSION)

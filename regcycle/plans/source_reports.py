@@ -85,12 +85,11 @@ def corrected_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_source_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery files upserted into a current-state table in two restartable runs.
 
-    The first run merges the later half of the files; the second is offered
-    every file and merges only those not yet merged.
+    The first run merges about half of the files; the second is offered every
+    file and merges only those not yet merged.
     """
     source = _source(spark, data_dir)
-    files = [r["source_file"] for r in source.select("source_file").distinct().collect()]
-    files.sort()
+    files = source.select("source_file").distinct()
     state = fresh_path(spark, "current_state")
-    deliveries.merge_deliveries(source, files[len(files) // 2 :], state)
+    deliveries.merge_deliveries(source, files.where(F.pmod(F.xxhash64("source_file"), F.lit(2)) == 0), state)
     return deliveries.merge_deliveries(source, files, state)

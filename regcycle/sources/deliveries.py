@@ -12,6 +12,9 @@ map-side partial aggregation, safe for a block delivered very many times.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -167,37 +170,52 @@ def late_delivery_files(df: DataFrame) -> DataFrame:
     )
 
 
-def merge_deliveries(source: DataFrame, files: list[str], state_dir: str, key: str = SOURCE_KEY) -> DataFrame:
-    """Upsert the rows of the offered delivery files into a current-state table.
+def merge_deliveries(source: DataFrame, offered: DataFrame, state_dir: str, key: str = SOURCE_KEY, parts: int = 64) -> DataFrame:
+    """Upsert the rows of the ``offered`` delivery files (``source_file``) into a current-state table.
+
+    The state is stored in ``parts`` hash partitions of the block id, a number
+    that stays as it was when the state began.  A merge reads and rewrites only
+    the partitions that its rows fall into.  It then records the merged files
+    and the rewritten partitions in one file; a stop before that leaves the
+    state as it was, and the next run merges the same files again.
 
-    A file already recorded as merged is skipped, so offering files again --
-    after a stop, or by a rerun -- changes nothing.  A row replaces the stored
-    row of its block only if it is later in the delivery order; since that
-    order is total, the result does not depend on the order files are merged
-    in.  Each merge writes a new version of the table and then records its
-    files; a stop between the two leaves the version unrecorded, and the next
-    run rewrites it.  Returns the current table.
+    A file already recorded is skipped, so offering it again changes nothing.
+    A row replaces the stored row of its block only if it is later in the
+    delivery order; since that order is total, the result does not depend on
+    the order files are merged in.  Returns the current table.
     """
     spark = source.sparkSession
-    log_path = f"{state_dir}/merged_files"
-    log_schema = "source_file string, version long"
+    log_path = f"{state_dir}/merges"
+    log_schema = "version long, parts int, part int, folder string, source_file string"
     try:
-        log = spark.read.schema(log_schema).parquet(log_path).collect()
-    except Exception as err:  # no file has been merged yet
-        if "PATH_NOT_FOUND" not in str(err):
+        log = spark.read.schema(log_schema).parquet(log_path)
+    except AnalysisException as err:  # no file has been merged yet
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        log = []
-    done = {r["source_file"] for r in log}
-    version = max((r["version"] for r in log), default=0)
-    current = spark.read.schema(source.schema).parquet(f"{state_dir}/current/v={version}") if version else None
-    pending = sorted({f for f in files if f not in done})
-    if not pending:
-        return current if current is not None else source.limit(0)
-    offered = spark.createDataFrame([(f,) for f in pending], "source_file string")
-    # The offered list is a driver-side list of file names, bounded by the run.
-    new_rows = source.join(F.broadcast(offered), "source_file", "left_semi")
-    combined = new_rows if current is None else current.unionByName(new_rows)
-    nxt = version + 1
-    latest_delivery_per_block(combined, key).write.mode("overwrite").parquet(f"{state_dir}/current/v={nxt}")
-    spark.createDataFrame([(f, nxt) for f in pending], log_schema).write.mode("append").parquet(log_path)
-    return spark.read.schema(source.schema).parquet(f"{state_dir}/current/v={nxt}")
+        log = spark.createDataFrame([], log_schema)
+    version, stored_parts = log.agg(F.max("version"), F.max("parts")).first()
+    version, parts = (version or 0) + 1, stored_parts or parts
+    # One row for each partition, whatever the number of files and merges.
+    latest = log.where("part is not null").groupBy("part").agg(F.max_by("folder", "version").alias("folder")).collect()
+    folders = {r["part"]: r["folder"] for r in latest}
+
+    pending = offered.select("source_file").distinct().join(log.select("source_file"), "source_file", "left_anti")
+    rows = source.join(pending, "source_file", "left_semi").withColumn("__part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
+    touched = [r["__part"] for r in rows.select("__part").distinct().collect()]
+    if touched:
+        folder = f"{state_dir}/current/{version}-{uuid.uuid4().hex[:12]}"
+        held = _read_parts(source, {p: folders[p] for p in touched if p in folders})
+        merged = latest_delivery_per_block(held.unionByName(rows.drop("__part")), key)
+        merged.withColumn("__part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")).write.partitionBy("__part").parquet(folder)
+        record = spark.createDataFrame([(p, f"{folder}/__part={p}") for p in touched], "part int, folder string")
+        entry = record.unionByName(pending, allowMissingColumns=True).withColumns({"version": F.lit(version), "parts": F.lit(parts)})
+        entry.select("version", "parts", "part", "folder", "source_file").coalesce(1).write.mode("append").parquet(log_path)
+        folders |= {r["part"]: r["folder"] for r in record.collect()}
+    return _read_parts(source, folders)
+
+
+def _read_parts(like: DataFrame, folders: dict[int, str]) -> DataFrame:
+    """The rows stored in ``folders``, with the columns of ``like``."""
+    if not folders:
+        return like.limit(0)
+    return like.sparkSession.read.schema(like.schema).parquet(*folders.values())

@@ -7,6 +7,8 @@ own folder; predictions in prod are appended, in staging overwritten.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +27,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet table by path, with a declared schema when given."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, since: datetime | None = None) -> DataFrame:
+    """Read a Parquet table by path, with a declared schema when given.
+
+    Files last changed before ``since`` (a time with its zone) are not opened.
+    """
     reader = spark.read
+    if since is not None:
+        reader = reader.option("modifiedAfter", since.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")).option("timeZone", "UTC")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)

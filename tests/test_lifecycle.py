@@ -167,10 +167,11 @@ def test_merge_is_order_free_and_restartable(spark, tmp_path):
     names = sorted({r[1] for r in rows})
     rnd.shuffle(names)
     state = str(tmp_path / "state")
-    deliveries.merge_deliveries(source, names[:2], state)
-    deliveries.merge_deliveries(source, names[:4], state)
-    out = deliveries.merge_deliveries(source, names, state)
-    again = deliveries.merge_deliveries(source, names, state)
+    offer = lambda files: spark.createDataFrame([(f,) for f in files], "source_file string")
+    deliveries.merge_deliveries(source, offer(names[:2]), state)
+    deliveries.merge_deliveries(source, offer(names[:4]), state)
+    out = deliveries.merge_deliveries(source, offer(names), state)
+    again = deliveries.merge_deliveries(source, offer(names), state)
     want = deliveries.latest_delivery_per_block(source)
 
     def as_set(df):
