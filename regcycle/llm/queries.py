@@ -107,8 +107,9 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every document under the unigram reading of the vocabulary."""
-    return token_counts.count_tokens(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_path()).drop("text")
+    """Tokens of every document under a unigram vocabulary, whose probabilities all documents teach."""
+    docs, tokenizer = table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_path()
+    return token_counts.count_tokens(docs, tokenizer, token_counts.learn_scores(docs, tokenizer)).drop("text")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -142,27 +143,76 @@ def test_token_files_keep_order_and_starts(spark, tokenizer, tmp_path):
         assert [r["start"] for r in found] == np.cumsum([0, *(r["n_tokens"] for r in found)])[:-1].tolist()
 
 
-def test_unigram_counts_match_a_plain_search(tokenizer):
-    codec = byte_bpe.load(tokenizer)
-    score = {t: -math.log(i + 1) for i, t in enumerate(t for i, t in enumerate(codec.tokens) if i not in codec.special.values())}
+def segmentations(word: bytes, tokens: set[bytes]) -> list[list[bytes]]:
+    """All ways to cut a word into tokens."""
+    return [[word[:k], *rest] for k in range(1, len(word) + 1) if word[:k] in tokens for rest in segmentations(word[k:], tokens)] if word else [[]]
 
-    def count(text: str) -> int:
-        best = [(0.0, 0)]
-        for end in range(1, len(text.encode()) + 1):
-            best.append(max((best[k][0] + score[text.encode()[k:end]], best[k][1] - 1) for k in range(end) if text.encode()[k:end] in score))
-        return -best[-1][1]
 
-    texts = ["harbour", " unbelievable", "zzzzqqq", " été", ""]
-    assert token_counts.counts_of(pa.array([*texts, None]), tokenizer).tolist() == [*map(count, texts), 0]
+def plain_tokens(tokenizer: str) -> list[bytes]:
+    codec = byte_bpe.load(tokenizer)
+    return [t for i, t in enumerate(codec.tokens) if i not in codec.special.values()]
+
+
+def test_unigram_counts_match_a_plain_search(spark, tokenizer):
+    tokens = plain_tokens(tokenizer)
+    scores = -np.round(np.log(np.arange(len(tokens)) + 1.0) * 2**20) / 2**20
+    score = dict(zip(tokens, scores))
+    texts = ["harbour", " unbelievable", "zzzzqqq", " été", "", None, "harbour"]
+    found = token_counts.count_tokens(docs_of(spark, enumerate(texts)), tokenizer, scores).orderBy("doc_id").collect()
+    best = [max((sum(score[t] for t in cut), -len(cut)) for cut in segmentations((x or "").encode(), set(tokens))) for x in texts]
+    assert [r["n_tokens"] for r in found] == [-n for _, n in best]
+
+
+def test_pre_tokens_of_parts_are_those_of_whole_texts(spark, tokenizer):
+    codec, rng = byte_bpe.load(tokenizer), random.Random(3)
+    pieces = ["a", "bc", "'s", "7", "é", "漢", "!", " ", " ", " ", "\n", "\t", "\u00a0", "\u3000", "\u2003", "\x1f", "\u0085"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3000)] + [None, " ", "  "]
+    expected = Counter()
+    for text in map(str.encode, filter(None, texts)):
+        starts = codec.pre_tokens(np.frombuffer(text, np.uint8)).tolist()
+        expected.update(text[a:b] for a, b in zip(starts, [*starts[1:], len(text)]))
+    found = token_counts._word_counts(docs_of(spark, enumerate(texts)), tokenizer, "text").collect()
+    assert {bytes(r["word"]): r["times"] for r in found} == expected
+
+
+@pytest.mark.parametrize("long", [256, 3])
+def test_token_probabilities_by_definition(spark, tokenizer, long, monkeypatch):
+    monkeypatch.setattr(token_counts, "LONG", long)
+    tokens = plain_tokens(tokenizer)
+    words, times = [b"banana", b"band", b"ban", b" bandana", "né".encode()], np.array([3, 1, 4, 2, 5])
+    scores = np.log(np.random.default_rng(1).dirichlet(np.ones(len(tokens))))
+    score, expected = dict(zip(tokens, scores)), dict.fromkeys(tokens, 0.0)
+    for word, n in zip(words, times):
+        cuts = segmentations(word, set(tokens))
+        chances = np.exp([sum(score[t] for t in cut) for cut in cuts])
+        for cut, chance in zip(cuts, chances / chances.sum()):
+            for token in cut:
+                expected[token] += n * chance
+    sizes = np.array([*map(len, words)])
+    found = token_counts.Unigrams(tokens, scores).uses(np.frombuffer(b"".join(words), np.uint8), np.cumsum(sizes) - sizes, sizes, times)
+    np.testing.assert_allclose(found, [expected[t] for t in tokens], atol=1e-9)
+
+
+def test_token_probabilities_follow_the_texts(spark, tokenizer):
+    tokens = plain_tokens(tokenizer)
+    rows = [(k, " harbour" * 1000) for k in range(20)] + ODD
+    scores = token_counts.learn_scores(docs_of(spark, rows), tokenizer, rounds=5)
+    assert tokens[int(scores.argmax())] == b" harbour" and abs(np.exp(scores).sum() - 1) < 1e-3
+    none = token_counts.learn_scores(docs_of(spark, [(1, None)]).limit(0), tokenizer)
+    assert len(set(none.tolist())) == 1
 
 
 def test_long_words_count_like_short_ones(tokenizer, monkeypatch):
+    codec, unigrams = byte_bpe.load(tokenizer), token_counts.Unigrams(plain_tokens(tokenizer))
     texts = pa.array(["".join(random.Random(k).choices("theandingérs", k=40 + k)) for k in range(60)] + ["the the", None, ""])
-    shared = token_counts.counts_of(texts, tokenizer)
+    shared = token_counts.counts_of(texts, codec, unigrams)
     monkeypatch.setattr(token_counts, "LONG", 30)
-    assert token_counts.counts_of(texts, tokenizer).tolist() == shared.tolist()
+    assert token_counts.counts_of(texts, codec, unigrams).tolist() == shared.tolist()
     begin = time.monotonic()
-    assert token_counts.counts_of(pa.array(["".join(random.Random(1).choices("theanding", k=1_000_000))]), tokenizer)[0] > 100_000
+    word = np.frombuffer("".join(random.Random(1).choices("theanding", k=1_000_000)).encode(), np.uint8)
+    at, size = np.array([0]), np.array([len(word)])
+    assert unigrams.count(word, at, size)[0] > 100_000
+    assert unigrams.uses(word, at, size, np.array([1])).sum() > 100_000
     assert time.monotonic() - begin < 60
 
 
