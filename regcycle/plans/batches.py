@@ -19,7 +19,7 @@ from regcycle.operators import labels, sampling
 from regcycle.schemas import HOUSING_BATCHES, HOUSING_SOURCE, PREDICTIONS
 from regcycle.session import fresh_path
 from regcycle.sources import deliveries
-from regcycle.sources.tables import load, read_batch, read_table, replace_table, scan_batch, table_path, write_batches, write_output
+from regcycle.sources.tables import load, read_table, replace_table, scan_batch, table_path, write_batches, write_output
 
 LABELLED_COLS = [KEY, *FEATURES, LABEL]
 
@@ -180,13 +180,6 @@ def apply_label_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return applied
 
 
-def read_one_batch(spark: SparkSession, data_dir: str, series: str = "1") -> DataFrame:
-    """One batch read from partitioned batch storage, touching only its folder."""
-    path = fresh_path(spark, "batches")
-    write_batches(_batches(spark, data_dir), path)
-    return read_batch(spark, path, series).select(*HOUSING_BATCHES.fieldNames())
-
-
 def replace_table_schema(spark: SparkSession, data_dir: str, series: str = "1") -> DataFrame:
     """A table overwritten with rows of a different schema, read back."""
     path = fresh_path(spark, "replaced")

@@ -60,12 +60,6 @@ class RegistryStore:
         staged.write.mode("append").parquet(self.events_path)
         return staged
 
-    def append_events(self, events: DataFrame) -> None:
-        """Append events in one write; every event gets the same time if it has none."""
-        if "ts" not in events.columns:
-            events = events.withColumn("ts", F.current_timestamp())
-        events.select(*[F.col(f.name).cast(f.dataType) for f in MODEL_EVENTS.fields]).coalesce(1).write.mode("append").parquet(self.events_path)
-
 
 def model_path_of(runs: DataFrame, run_id: str) -> str:
     """The stored model path of a run; fails when the run or path is missing."""

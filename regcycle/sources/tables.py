@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regcycle.config import BATCH, EnvConfig
+from regcycle.config import BATCH
 from regcycle.schemas import HOUSING_BATCHES, TABLES
 
 
@@ -69,21 +69,6 @@ def write_batches(df: DataFrame, path: str) -> None:
     df.hint("rebalance", BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(path)
 
 
-def append_checked(df: DataFrame, path: str, schema: T.StructType) -> None:
-    """Append rows to a table, matching columns by name.
-
-    A frame with columns the table does not have fails before anything is
-    written, so a stray column never widens the table.
-    """
-    extra = [c for c in df.columns if c not in schema.fieldNames()]
-    if extra:
-        raise ValueError(f"columns {extra} are not in the table at {path}")
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"columns {missing} of the table at {path} are missing")
-    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(path)
-
-
 def write_output(df: DataFrame, path: str, mode: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
     """Write job output in the env's mode: 'append' or 'overwrite'."""
     if mode not in ("append", "overwrite"):
@@ -98,9 +83,3 @@ def write_output(df: DataFrame, path: str, mode: str, schema: T.StructType, part
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def write_env_predictions(df: DataFrame, path: str, env: EnvConfig, schema: T.StructType) -> None:
-    """Write predictions as the env prescribes: prod appends, staging overwrites."""
-    partition_by = (BATCH,) if env.tag_batch and BATCH in df.columns else ()
-    write_output(df, path, env.predictions_mode, schema, partition_by)

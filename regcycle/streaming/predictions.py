@@ -50,7 +50,7 @@ def volume_windows_stream(spark: SparkSession, log_dir: str, state_dir: str, glo
     log = file_stream(spark, log_dir, PREDICTION_LOG, glob, max_files)
     keys = ["window_start", BATCH, KEY]
     counts = log.select(F.window("scored_at", "1 hour")["start"].alias("window_start"), BATCH, KEY).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    run_update(counts, f"{state_dir}/keys", f"{state_dir}/_checkpoint")
+    run_update(counts, f"{state_dir}/keys", f"{state_dir}/_checkpoint", keys)
     now = latest_state(spark, f"{state_dir}/keys", keys, counts.schema)
     return now.groupBy("window_start", BATCH).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_keys"))
 
@@ -66,7 +66,7 @@ def monitor_stream(
     """
     log = file_stream(spark, log_dir, PREDICTION_LOG, glob, max_files)
     kept = log.groupBy(*KEPT).agg(F.count(F.lit(1)).alias("n"))
-    run_update(kept, f"{state_dir}/kept", f"{state_dir}/_checkpoint")
+    run_update(kept, f"{state_dir}/kept", f"{state_dir}/_checkpoint", KEPT)
     paired = pair_with_labels(latest_state(spark, f"{state_dir}/kept", KEPT, kept.schema), batches)
     found = batch_errors(paired, extra=[F.sum("n").alias("n_log"), F.count(F.lit(1)).alias("n_kept")])
     return found.select(BATCH, "n_log", "n_kept", "n_unlabelled", "mae", "mse", "r2")
@@ -87,7 +87,7 @@ def match_labels_stream(spark: SparkSession, log_dir: str, label_dir: str, state
         labels.select(KEY, F.lit(None).cast("struct<series:string,pred:double>").alias("prediction"), label.alias("label"))
     )
     matched = both.groupBy(KEY).agg(F.collect_set("prediction").alias("predictions"), F.max("label").alias("label"))
-    run_update(matched, f"{state_dir}/keys", f"{state_dir}/_checkpoint")
+    run_update(matched, f"{state_dir}/keys", f"{state_dir}/_checkpoint", [KEY])
     now = latest_state(spark, f"{state_dir}/keys", [KEY], matched.schema).where("label is not null")
     return now.select(KEY, F.explode("predictions").alias("p"), "label").select(
         KEY, f"p.{BATCH}", f"p.{PRED}", f"label.{LABEL}", "label.arrived_at", (F.col(f"p.{PRED}") - F.col(f"label.{LABEL}")).alias("error")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regcycle.operators import accuracy, registry
 from regcycle.schemas import MODEL_EVENTS
-from regcycle.streaming import predictions
+from regcycle.streaming import core, predictions
 from regcycle.streaming import registry as stream_registry
 from regcycle.sources.tables import load
 
@@ -72,6 +72,24 @@ def test_volume_windows_count_late_rows(spark, sf0001, tmp_path):
     assert _rows(got.select(*want.columns)) == _rows(want)
 
 
+def test_readers_open_nothing_before_the_last_whole_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(core, "WHOLE_EVERY", 3)
+    src, state = str(tmp_path / "in"), tmp_path / "state"
+    rows = [[("a", 1), (None, 5)], [("b", 2)], [("a", 3)], [("c", 4), ("b", 1)], [("a", 1)], [(None, 1)], [("d", 7)]]
+    for k, part in enumerate(rows):
+        spark.createDataFrame(part, "name string, n long").coalesce(1).write.mode("append").parquet(src)
+        sums = core.file_stream(spark, src, "name string, n long").groupBy("name").agg(F.sum("n").alias("total"))
+        core.run_update(sums, str(state), str(tmp_path / "ckpt"), ["name"])
+        want = {}
+        for name, n in sum(rows[: k + 1], []):
+            want[name] = want.get(name, 0) + n
+        for old in range((k + 1) // 3 * 3 - 1):  # whatever lies before the last whole state must not be needed
+            for file in (state / f"batch_id={old}").glob("*.parquet"):
+                file.write_text("not a table")
+        got = core.latest_state(spark, str(state), ["name"], sums.schema).collect()
+        assert len(got) == len(want) and {r["name"]: r["total"] for r in got} == want
+
+
 def test_promotion_alerts_place_late_events_by_seq(spark, tmp_path):
     ts = datetime(2026, 1, 1)
     rows = [("m", 1, 1, "None"), ("m", 2, 1, "Production"), ("m", 3, 2, "None"), ("m", 4, 2, "Production"), ("m", 5, 1, "Archived"), ("m", 6, 3, "Production"), ("m", 6, 3, "Production")]

@@ -6,8 +6,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from regcycle.config import FEATURES, ForestParams
+from regcycle.functions import columns
+from regcycle.operators import forest
 from regcycle.operators.reports import daily_r2_history
 from regcycle.plans import batches, lifecycle
 from regcycle.plans.registry_reports import new_store
@@ -75,3 +78,39 @@ def test_scoring_opens_only_the_files_of_its_run(spark, sf0001, store, tmp_path)
     broken.write_text("not a table")
     os.utime(broken, (0, 0))
     assert lifecycle.score_job(spark, store, rows, str(tmp_path), "prod", name="trial").count() == rows.count()
+
+
+def test_registered_predictions_are_those_of_the_stored_model(spark, sf0001, store):
+    rows = load(spark, sf0001, "housing_batches").where("series = '2'")
+    version, model = lifecycle.production_model(spark, store, "trial")
+    want = {r["row_id"]: r["pred"] for r in forest.predict(model, rows).collect()}
+    found = lifecycle.predict_registered(spark, store, rows, "trial", stage="Production").collect()
+    assert {r["row_id"]: r["pred"] for r in found} == pytest.approx(want) and len(found) == len(want) > 1
+    with pytest.raises(LookupError):
+        lifecycle.predict_registered(spark, store, rows, "no such model", stage="Production")
+
+
+def test_staging_is_measured_against_validation_labels(spark, tmp_path):
+    labels = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 6.0), (4, 9.0)], "row_id long, med_house_val double")
+    predictions = spark.createDataFrame([(1, 2.0), (2, 2.0), (3, 5.0)], "row_id long, pred double")
+    got = lifecycle.monitor_staging(predictions, labels, str(tmp_path / "record")).collect()
+    assert [r["r2"] for r in got] == pytest.approx([1 - 2 / 14])
+    with pytest.raises(Exception):
+        lifecycle.monitor_staging(predictions.unionByName(spark.createDataFrame([(5, 1.0)], predictions.schema)), labels, str(tmp_path / "failed"))
+    assert not (tmp_path / "failed").exists()
+
+
+def test_training_uses_every_feature_column_of_the_table(spark, sf0001, tmp_path):
+    rows = load(spark, sf0001, "housing_batches").where("series = '1' and med_house_val is not null")
+    table = rows.select("row_id", "med_inc", F.expr("med_house_val > 2").alias("dear"), F.lit(1).alias("same"), "med_house_val", "series")
+    made = new_store(spark, sf0001)
+    got = lifecycle.train_on_table_job(spark, table, "1", made, str(tmp_path), name="wider", params=ForestParams(num_trees=5, max_depth=3)).collect()
+    share = {r["feature"]: r["importance"] for r in got}
+    assert {r["feature"]: r["data_type"] for r in got} == {"med_inc": "double", "dear": "boolean", "same": "int"}
+    assert sum(share.values()) == pytest.approx(1) and share["same"] == 0 and share["dear"] > share["med_inc"]
+    assert spark.read.parquet(str(tmp_path / "predictions")).count() == rows.count()
+
+
+def test_feature_columns_follow_the_schema(spark):
+    table = spark.createDataFrame([], "row_id long, area double, rooms int, corner boolean, town string, med_house_val double, series string")
+    assert columns.numeric_feature_columns(table) == [("area", "double", True), ("rooms", "int", True), ("corner", "boolean", True), ("town", "string", False)]
