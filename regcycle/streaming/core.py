@@ -22,13 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` (optionally matching ``glob``)."""
+    """A stream of the Parquet files in ``folder``, or of its entries that match ``glob``: files, or folders of files."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    # In braces any name is a pattern, and only a pattern may lead to a single file.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{glob}}}" if glob else folder)
 
 
 def run_to_end(query: StreamingQuery) -> None:

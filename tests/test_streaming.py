@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from regcycle.operators import accuracy, registry
+from regcycle.plans import streams
 from regcycle.schemas import MODEL_EVENTS
 from regcycle.streaming import core, predictions
 from regcycle.streaming import registry as stream_registry
@@ -90,6 +91,15 @@ def test_readers_open_nothing_before_the_last_whole_state(spark, tmp_path, monke
         assert len(got) == len(want) and {r["name"]: r["total"] for r in got} == want
 
 
+def test_a_table_streams_as_one_file_or_as_a_folder_of_files(spark, sf0001, tmp_path):
+    events = load(spark, sf0001, "model_events")
+    _write_parts(events, str(tmp_path / "model_events.parquet"), 3)
+    want = _rows(registry.promotion_alerts(events))
+    assert want
+    for folder in (sf0001, str(tmp_path)):
+        assert _rows(streams.stream_promotion_alerts(spark, folder)) == want
+
+
 def test_promotion_alerts_place_late_events_by_seq(spark, tmp_path):
     ts = datetime(2026, 1, 1)
     rows = [("m", 1, 1, "None"), ("m", 2, 1, "Production"), ("m", 3, 2, "None"), ("m", 4, 2, "Production"), ("m", 5, 1, "Archived"), ("m", 6, 3, "Production"), ("m", 6, 3, "Production")]
