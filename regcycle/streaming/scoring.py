@@ -1,8 +1,7 @@
 """Scoring batch rows as they arrive as files.
 
 The production version is resolved once when the run starts; its fitted
-unit scores each micro-batch (all stages are JVM transformers, so the stream
-runs without Python workers).  The Parquet sink commits each micro-batch in
+unit scores each micro-batch.  The Parquet sink commits each micro-batch in
 its metadata log and the checkpoint records processed files, so rows are
 written exactly once however often the job is stopped and restarted.
 """

@@ -58,6 +58,14 @@ def test_same_seed_same_forest(batch1, small_model):
     assert a == b
 
 
+def test_scores_equal_those_of_the_stored_stages(spark, batch1, small_model):
+    one_label = spark.createDataFrame([(i, 2.5, *[float(i)] * len(FEATURES)) for i in range(20)], ["row_id", "med_house_val", *FEATURES])
+    for model, rows in ((small_model, batch1), (forest.fit_scaled_forest(one_label, SMALL), one_label)):
+        a = {r.row_id: r[forest.RAW_PRED] for r in model.transform(rows).select("row_id", forest.RAW_PRED).collect()}
+        assert a == {r.row_id: r.pred for r in forest.predict(model, rows).select("row_id", "pred").collect()}
+    assert forest.predict(small_model, batch1.limit(0)).count() == 0
+
+
 def test_mean_over_trees(batch1, small_model):
     tree_sum = None
     trees = [t for f in forest.forests_of(small_model) for t in f.trees]
