@@ -66,6 +66,11 @@ def test_scores_equal_those_of_the_stored_stages(spark, batch1, small_model):
     assert forest.predict(small_model, batch1.limit(0)).count() == 0
 
 
+def test_node_statistics_sent_do_not_grow_with_the_rows():
+    assert forest.fit_partitions(1) == 1
+    assert forest.fit_partitions(4_000_000) == forest.fit_partitions(400_000)
+
+
 def test_mean_over_trees(batch1, small_model):
     tree_sum = None
     trees = [t for f in forest.forests_of(small_model) for t in f.trees]
