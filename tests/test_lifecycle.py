@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from regcycle.config import FEATURES, ForestParams
-from regcycle.operators import forest, promotion, registry, runs as runs_ops
+from regcycle.operators import forest, promotion, registry, runs as runs_ops, tree_growth
 from regcycle.plans import batches, lifecycle, models
 from regcycle.plans.registry_reports import new_store
 from regcycle.schemas import HOUSING_SOURCE
@@ -71,6 +71,17 @@ def test_node_statistics_sent_do_not_grow_with_the_rows():
     assert forest.fit_partitions(4_000_000) == forest.fit_partitions(400_000)
 
 
+def test_parts_and_tasks_do_not_change_the_trees(spark):
+    rows = spark.range(0, 600).selectExpr("id", "array(id / 599, (id * 7 % 600) / 599) features", "cast(id % 100 > 40 as double) + floor(id / 150) label")
+    grown = []
+    for parts, tasks in ((1, 1), (3, 2)):
+        params = ForestParams(num_trees=5, max_depth=4, features_per_split=1, bootstrap=False, parallel_fits=tasks)
+        grown.append(tree_growth.grow(rows.repartition(parts, "id").sortWithinPartitions("id"), params, parts, 0.0, 4.0)[0])
+    for one, several in zip(*grown):
+        assert len(one) > 7 and (one[["feature", "cut", "left"]] == several[["feature", "cut", "left"]]).all()
+        assert one["value"] == pytest.approx(several["value"])
+
+
 def test_mean_over_trees(batch1, small_model):
     tree_sum = None
     trees = [t for f in forest.forests_of(small_model) for t in f.trees]
