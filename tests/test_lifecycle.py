@@ -82,6 +82,19 @@ def test_parts_and_tasks_do_not_change_the_trees(spark):
         assert one["value"] == pytest.approx(several["value"])
 
 
+def test_deeper_trees_take_no_more_jobs_where_tasks_hold_all_rows(spark):
+    rows = spark.range(0, 600).selectExpr("array(id / 599, (id * 7 % 600) / 599) features", "cast(id % 97 as double) label").coalesce(1)
+    jobs = []
+    for depth in (1, 6):
+        group = f"grow-{depth}"
+        spark.sparkContext.setJobGroup(group, group)
+        trees, _ = tree_growth.grow(rows, ForestParams(num_trees=3, max_depth=depth, parallel_fits=2), 1, 0.0, 96.0)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert min(map(len, trees)) > depth
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
 def test_mean_over_trees(batch1, small_model):
     tree_sum = None
     trees = [t for f in forest.forests_of(small_model) for t in f.trees]
