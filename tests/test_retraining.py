@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import datetime, timedelta
+from threading import Barrier
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from regcycle.config import FEATURES, ForestParams
 from regcycle.functions.hashing import key_hash
 from regcycle.operators import forest, registry, sampling
-from regcycle.plans import retraining
+from regcycle.plans import lifecycle, retraining
 from regcycle.plans.batches import split_batch
 from regcycle.schemas import HOUSING_BATCHES, LABEL_DELIVERIES, MODEL_EVENTS, PREDICTION_LOG, TRAINING_RUNS
 from regcycle.sources.registry_store import RegistryStore
@@ -64,6 +65,19 @@ def test_walk_forward_matches_each_step_by_hand(spark, store, tmp_path):
     assert {(str(r[0]), r[1]) for r in stored.groupBy("series").count().collect()} == {("2", 80), ("3", 1), ("10", 60)}
 
 
+def test_candidates_are_fitted_before_their_turn_and_registered_in_order(spark, store, tmp_path, monkeypatch):
+    rows = [r for i, series in enumerate(("1", "2")) for r in batch_rows(series, 1000 * i, 40, lambda x, rng: x[0])]
+    both, fit = Barrier(2, timeout=120), lifecycle.fit_job
+
+    def fit_together(*args):
+        both.wait()  # fails unless the other batch is being fitted too
+        return fit(*args)
+
+    monkeypatch.setattr(lifecycle, "fit_job", fit_together)
+    found = retraining.walk_forward_job(spark, spark.createDataFrame(rows, HOUSING_BATCHES), store, str(tmp_path), params=SMALL, ahead=2).collect()
+    assert [(r["series"], r["production"], r["candidate"]) for r in found] == [("1", None, 1), ("2", 1, 2)]
+
+
 def test_tuning_shares_balanced_folds(spark, store):
     rows = spark.createDataFrame(batch_rows("1", 0, 100, lambda x, rng: 3 * x[0] + x[2]), HOUSING_BATCHES).drop("series")
     dealt = sampling.balanced_folds(rows, 3)
