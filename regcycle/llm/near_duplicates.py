@@ -53,6 +53,11 @@ class Bands:
         """Blocks of a sketch, how many are equal in similar sets, and how many of those make a key."""
         return _layout(self.percent, band)
 
+    def shared(self, n: int, band: int) -> int:
+        """How many blocks a set of ``n`` has in common, at least, with any similar set that it meets in ``band``."""
+        blocks, equal, k = self.layout(band)
+        return equal if k > 1 else blocks - self.differ(n, min(n * 100 // self.percent, self.bounds(band)[1]))
+
 
 @lru_cache(None)
 def _bounds(band: int) -> tuple[int, int]:
@@ -106,16 +111,16 @@ def shortened(parts: np.ndarray) -> np.ndarray:
 
 
 def keys(parts: np.ndarray, band: int, equal: int, k: int) -> np.ndarray:
-    """What two similar sets share at least one of.
+    """What two similar sets share at least one of, if at least ``equal`` blocks are the same in both.
 
-    Blocks with hardly a bit set are alike in unrelated texts.  The emptiest
-    are left out, as long as they are fewer than the blocks that must be equal:
-    one of the fuller blocks is then equal too, and neither side leaves it out.  The last eight bits are the band.
+    Blocks with hardly a bit set are alike in unrelated texts.  All sets rank
+    blocks in the same way, emptiest first, and leave out one fewer than must be
+    equal: the last of the equal blocks then stays on both sides.  The last eight bits are the band.
     """
     own = mix(parts + mix(np.arange(len(parts), dtype=np.uint64) + np.uint64(band << 32)))
     if k == 1:
-        filled = bits(parts)
-        own = own[filled > max(few for few in range(-1, 3) if (filled <= few).sum() < equal)]
+        rank = bits(parts).astype(np.uint64) << np.uint64(58) | own >> np.uint64(6)
+        own = own[np.argpartition(rank, equal - 1)[equal - 1 :]]
     else:
         own = mix(own[np.array(list(combinations(range(len(parts)), k)))].sum(1, dtype=np.uint64))
     return own & np.uint64(2**64 - 256) | np.uint64(band)
@@ -159,7 +164,7 @@ def _meetings(classes: DataFrame, bands: Bands) -> DataFrame:
             for batch in (whole.slice(i, 500) for i in range(0, len(whole), 500)):
                 found, who = [np.zeros(0, np.uint64)], []
                 for no, n, data in zip(*(c.to_pylist() for c in batch.columns)):
-                    own = [keys(_blocks(data, n, b, bands), b, *bands.layout(b)[1:]) for b in bands.of(n) if bands.layout(b)[0]]
+                    own = [keys(_blocks(data, n, b, bands), b, bands.shared(n, b), bands.layout(b)[2]) for b in bands.of(n) if bands.layout(b)[0]]
                     found += own
                     who.append((no, sum(map(len, own))))
                 numbers = np.repeat(np.array([x for x, _ in who], np.int64), [x for _, x in who])

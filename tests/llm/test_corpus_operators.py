@@ -119,6 +119,29 @@ def test_similar_documents_match_all_comparisons(spark, size, percent):
     assert sorted(map(tuple, found.collect())) == groups_by_comparing_all(rows, size, percent)
 
 
+def keys_of(shingles: np.ndarray, band: int, bands: near_duplicates.Bands) -> set[int]:
+    blocks, _, k = bands.layout(band)
+    return set(near_duplicates.keys(near_duplicates.sketch(np.sort(shingles), blocks), band, bands.shared(len(shingles), band), k).tolist())
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_at_the_limit_share_a_key(percent):
+    rng, bands = np.random.default_rng(5), near_duplicates.Bands(percent)
+    for n in [*range(45, 1000, 7)] * 3:
+        m = int(rng.integers(n, n * 100 // percent + 1))
+        band, own = near_duplicates.band_of(m), bands.differ(n, m)
+        common = (n + m - own + 1) // 2  # as many shingles differ as similar sets can have
+        x = rng.integers(0, 2**64, n + m - common, np.uint64)
+        assert 100 * common >= percent * len(x)
+        assert keys_of(x[:n], band, bands) & keys_of(x[n - common :], band, bands)
+
+
+def test_unrelated_sets_hardly_meet():
+    rng, bands = np.random.default_rng(6), near_duplicates.Bands(80)
+    held = Counter(key for n in [480] * 300 for key in keys_of(rng.integers(0, 2**64, n, np.uint64), near_duplicates.band_of(n), bands))
+    assert sum(n * (n - 1) // 2 for n in held.values()) < 300
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = near_duplicates.first_of_each_group(docs_of(spark, [*ODD, (9, prose(1, 90)), (9, prose(1, 90)), (None, prose(1, 90))]))
     assert kept.columns == ["doc_id", "text", "keys"] and sum(r["text"] == prose(1, 90) for r in kept.collect()) == 1 and kept.where("text = 'one'").count() == 1
